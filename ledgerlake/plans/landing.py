@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.contracts import ENTITIES, LINEAGE_COLUMNS, contract
 from ledgerlake.operators import events as ev
@@ -19,6 +20,9 @@ from ledgerlake.sources.sinks import read_back, write_run_partitions
 from ledgerlake.sources.tables import bronze_schema, read_bronze, read_events, read_landing
 
 
+FILE_KEY = "file_key"
+
+
 def _spread(landing: DataFrame) -> DataFrame:
     """Spread landing objects over tasks so files are parsed in parallel."""
     n = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -168,26 +172,49 @@ def accepted_bronze_rows(routed: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def load_landing(spark: SparkSession, base_dir: str, lake: LakeLayout, entities=ENTITIES) -> dict[str, DataFrame]:
+def load_routed(spark: SparkSession, base_dir: str, routed: DataFrame, lake: LakeLayout,
+                entities=ENTITIES, scope: str = "landing") -> dict[str, DataFrame]:
     """Append rows of accepted, kept landing files to each entity's loaded-Bronze table.
 
-    The table is partitioned by destination file, written with dynamic
+    The table is partitioned by destination file and written with dynamic
     partition overwrite: a file routed again replaces its own earlier rows,
     and rejected files write nothing. Returns the full Bronze of each entity:
-    the existing Bronze table plus every loaded file.
+    the existing Bronze table plus every loaded file. ``scope`` separates
+    pipelines that load different sets of files into the same lake.
     """
-    routed = gate.routes(gate_landing(read_landing(spark, base_dir))).persist()
     out: dict[str, DataFrame] = {}
     for c in entities:
-        rows = accepted_bronze_rows(routed, c.entity)
-        path = lake.table("bronze_loaded", c.entity)
-        write_run_partitions(rows, path, ("source_file",))
-        loaded = spark.read.schema(bronze_schema(c)).parquet(path).select(*c.names, *LINEAGE_COLUMNS)
-        out[c.entity] = read_bronze(spark, base_dir, c.entity).unionByName(loaded)
-    routed.unpersist()
+        path = lake.table("bronze_loaded", scope, c.entity)
+        write_loaded(accepted_bronze_rows(routed, c.entity), path)
+        out[c.entity] = read_bronze(spark, base_dir, c.entity).unionByName(read_loaded(spark, path, c.entity))
     return out
 
 
+def write_loaded(rows: DataFrame, path: str) -> None:
+    """Store loaded Bronze rows with one partition per destination file.
+
+    Folders are named by a SHA-256 of the destination (names can exceed
+    file-system limits); dynamic overwrite replaces only the files present.
+    """
+    keyed = rows.withColumn(FILE_KEY, F.sha2(F.col("source_file"), 256))
+    write_run_partitions(keyed, path, (FILE_KEY,))
+
+
+def read_loaded(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    c = contract(entity)
+    schema = T.StructType([*bronze_schema(c).fields, T.StructField(FILE_KEY, T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*c.names, *LINEAGE_COLUMNS)
+
+
+def load_landing(spark: SparkSession, base_dir: str, lake: LakeLayout, entities=ENTITIES) -> dict[str, DataFrame]:
+    """Gate and route every landing file, then load the accepted ones (see ``load_routed``)."""
+    routed = gate.routes(gate_landing(read_landing(spark, base_dir))).persist()
+    try:
+        return load_routed(spark, base_dir, routed, lake, entities)
+    finally:
+        routed.unpersist()
+
+
 def landing_to_bronze_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = layout(spark, base_dir)
     return load_landing(spark, base_dir, lake, (contract("transaction"),))["transaction"]
