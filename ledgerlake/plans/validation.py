@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,7 @@ from ledgerlake.operators.classify import (
     AUDIT_COUNTS,
     REASON,
     audit_aggregates,
+    audit_frame,
     classify,
     quarantined_rows,
     silver_rows,
@@ -89,13 +91,16 @@ def layout(spark: SparkSession, base_dir: str) -> LakeLayout:
     return LakeLayout(lake_path(spark, base_dir))
 
 
-def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run) -> dict[str, int]:
-    """Classify one entity's Bronze rows and write Silver, quarantine and audit.
+def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
+                   write_audit_row: bool = True) -> dict[str, int]:
+    """Classify one entity's Bronze rows and write Silver, quarantine and (optionally) audit.
 
     Returns the audit counts.
     """
     spark = bronze.sparkSession
-    classified = classify(bronze, c)
+    # Silver and quarantine both derive from one classified pass; rows are kept
+    # (memory, spilling to disk) only for the duration of this entity's writes.
+    classified = classify(bronze, c).persist(StorageLevel.MEMORY_AND_DISK)
     observation = Observation(f"audit_{c.entity}_{run.run_id}")
     observed = classified.observe(observation, *audit_aggregates())
     write_snapshot(silver_rows(observed, c), lake.silver(c.entity))
@@ -110,13 +115,20 @@ def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run) -
         )
         write_quarantine(quarantine, lake.quarantine(c.entity))
 
-    audit = spark.createDataFrame(
-        [(c.entity, *[counts[k] for k in AUDIT_COUNTS], run.started, run.run_id)], AUDIT_SCHEMA
-    )
-    write_audit(audit, lake.audit)
+    classified.unpersist()
+    if write_audit_row:
+        append_audit(spark, lake, run, {c.entity: counts})
     return counts
 
 
+def append_audit(spark: SparkSession, lake: LakeLayout, run: Run, counts: dict[str, dict[str, int]]) -> None:
+    """Write one audit row per entity of a run in a single write."""
+    if not counts:
+        return
+    rows = [(e, *[k[n] for n in AUDIT_COUNTS], run.started, run.run_id) for e, k in counts.items()]
+    write_audit(spark.createDataFrame(rows, AUDIT_SCHEMA), lake.audit)
+
+
 def run_validation(
     spark: SparkSession,
     bronze_by_entity: dict[str, DataFrame],
@@ -130,8 +142,12 @@ def run_validation(
     before this is called, so a bad header fails before any write.
     """
     results: dict[str, dict[str, int]] = {}
-    for c in entities:
-        results[c.entity] = validate_frame(bronze_by_entity[c.entity], c, lake, run)
+    try:
+        for c in entities:
+            results[c.entity] = validate_frame(bronze_by_entity[c.entity], c, lake, run, write_audit_row=False)
+    finally:
+        # Entities validated before a failure keep their audit rows.
+        append_audit(spark, lake, run, results)
     return results
 
 
@@ -194,6 +210,12 @@ def quarantine_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def audit_of_bronze(bronze: DataFrame, entity: str) -> DataFrame:
+    """Audit counts of any all-string Bronze frame of an entity, without writing anything."""
+    c = contract(entity)
+    return audit_frame(classify(bronze, c), c)
+
+
 def silver_frame(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
     """Silver rows of an entity as a lazy plan, without writing anything."""
     c = contract(entity)

@@ -17,8 +17,15 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def write_run_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Partitioned write that replaces only the partitions present in ``df``.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then merges small partitions and splits a skewed one (a hot file or
+    reason), so each folder gets few, evenly sized files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_by)

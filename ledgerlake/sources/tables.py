@@ -47,11 +47,25 @@ def bronze_schema(c: Contract) -> T.StructType:
     return T.StructType(fields)
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster runs tasks.
+
+    A large table scans into many partitions and is left as it is (no
+    shuffle). A small one, such as a single Parquet row group, would keep
+    all per-row parsing in one task; a round-robin repartition of that
+    small input lets every core share the work.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_bronze(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
     c = contract(entity)
     df = read_table(spark, base_dir, f"bronze_{entity}")
     check_columns(df.columns, c, where=f"bronze_{entity}")
-    return df.select(*c.names, *LINEAGE_COLUMNS)
+    return spread_small(df.select(*c.names, *LINEAGE_COLUMNS))
 
 
 def read_landing(spark: SparkSession, base_dir: str) -> DataFrame:
