@@ -12,7 +12,15 @@ from pyspark.sql import types as T
 
 from ledgerlake.contracts import ENTITIES, contract
 from ledgerlake.operators import marts
-from ledgerlake.plans.validation import LakeLayout, Run, layout, run_validation, silver_frame, validate_frame
+from ledgerlake.plans.validation import (
+    LakeLayout,
+    Run,
+    layout,
+    run_validation,
+    silver_frame,
+    silver_sql,
+    validate_frame,
+)
 from ledgerlake.sources.sinks import ensure_database, read_back, register_table, write_run_partitions, write_snapshot
 from ledgerlake.sources.tables import read_bronze
 
@@ -171,3 +179,86 @@ def fact_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     # An explicit schema keeps month folders as text instead of inferring types from their names.
     schema = T.StructType([*fact.schema.fields])
     return spark.read.schema(schema).parquet(path).select(*contract("transaction").names, "txn_month")
+
+
+# Reference SQL (DuckDB) for the Gold reports, over the Bronze tables
+# registered as views under their names. Gold rows are Silver rows
+# (see validation.silver_sql) with the contract's text clean-up.
+
+def gold_sql(entity: str) -> str:
+    c = contract(entity)
+    cols = []
+    for n in c.names:
+        if n in c.gold_upper:
+            cols.append(f"upper(trim({n}, ' ')) AS {n}")
+        elif n in c.gold_lower:
+            cols.append(f"lower(trim({n}, ' ')) AS {n}")
+        elif n in c.gold_trim:
+            cols.append(f"trim({n}, ' ') AS {n}")
+        else:
+            cols.append(n)
+    return f"SELECT {', '.join(cols)} FROM ({silver_sql(c)})"
+
+
+def _money(col: str) -> str:
+    return f"TRY_CAST({col} AS DECIMAL(18,2))"
+
+
+FACT_SQL = gold_sql("transaction")
+
+DAILY_TRANSACTION_SUMMARY_SQL = f"""
+SELECT transaction_date, currency, status, count(*) AS transaction_count, sum({_money('amount')}) AS amount_total
+FROM ({FACT_SQL}) GROUP BY ALL"""
+
+PRODUCT_MONTHLY_VOLUME_SQL = f"""
+SELECT product_id, strftime(transaction_date, '%Y-%m') AS month, currency, count(*) AS transaction_count,
+       sum(quantity)::BIGINT AS quantity_total, sum({_money('amount')}) AS amount_total
+FROM ({FACT_SQL}) GROUP BY ALL"""
+
+CUSTOMER_TRANSACTION_TOTALS_SQL = f"""
+SELECT customer_id, currency, count(*) AS transaction_count, count(*) FILTER (WHERE status = 'COMPLETED') AS completed_count,
+       sum({_money('amount')}) AS amount_total, min(transaction_date) AS first_date, max(transaction_date) AS last_date
+FROM ({FACT_SQL}) GROUP BY ALL"""
+
+TOP_CUSTOMERS_BY_AMOUNT_SQL = f"""
+WITH t AS (SELECT currency, customer_id, sum({_money('amount')}) AS amount_total
+           FROM ({FACT_SQL}) WHERE currency IS NOT NULL GROUP BY ALL HAVING sum({_money('amount')}) IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY amount_total DESC, customer_id ASC) AS rank FROM t)
+SELECT currency, rank::INTEGER AS rank, customer_id, amount_total FROM r WHERE rank <= 100"""
+
+STAR_QUERY_SQL = f"""
+WITH p AS (SELECT product_id, CASE WHEN count(*) = 1 THEN any_value(product_type) END AS product_type
+           FROM ({gold_sql('product')}) GROUP BY product_id),
+a AS (SELECT account_id, CASE WHEN count(*) = 1 THEN any_value(account_type) END AS account_type
+      FROM ({gold_sql('account')}) GROUP BY account_id)
+SELECT strftime(f.transaction_date, '%Y-%m') AS month, p.product_type, a.account_type, f.currency,
+       count(*) AS transaction_count, sum({_money('f.amount')}) AS amount_total
+FROM ({FACT_SQL}) f LEFT JOIN p USING (product_id) LEFT JOIN a USING (account_id)
+GROUP BY ALL"""
+
+CUSTOMER_360_SQL = f"""
+WITH a AS (SELECT customer_id, count(*) AS n FROM ({gold_sql('account')}) GROUP BY 1),
+p AS (SELECT customer_id, count(*) AS n FROM ({gold_sql('portfolio')}) GROUP BY 1),
+t AS (SELECT customer_id, count(*) AS n, max(transaction_date) AS last_date FROM ({FACT_SQL}) GROUP BY 1)
+SELECT d.customer_id, coalesce(a.n, 0) AS account_count, coalesce(p.n, 0) AS portfolio_count,
+       coalesce(t.n, 0) AS transaction_count, t.last_date AS last_transaction_date
+FROM ({gold_sql('customer')}) d LEFT JOIN a USING (customer_id) LEFT JOIN p USING (customer_id)
+LEFT JOIN t USING (customer_id)"""
+
+DAILY_PORTFOLIO_SUMMARY_SQL = f"""
+SELECT valuation_date, portfolio_type, currency, count(*) AS portfolio_count, sum({_money('total_value')}) AS total_value_sum
+FROM ({gold_sql('portfolio')}) GROUP BY ALL"""
+
+DIM_DATE_SQL = f"""
+WITH b AS (SELECT min(transaction_date) AS lo, max(transaction_date) AS hi FROM ({FACT_SQL})),
+d AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date FROM b WHERE lo IS NOT NULL)
+SELECT (year(date) * 10000 + month(date) * 100 + day(date))::INTEGER AS date_key, date, year(date)::INTEGER AS year,
+       quarter(date)::INTEGER AS quarter, month(date)::INTEGER AS month, day(date)::INTEGER AS day,
+       isodow(date)::INTEGER AS iso_weekday
+FROM d"""
+
+DIM_CUSTOMER_SQL = gold_sql("customer")
+DIM_ACCOUNT_SQL = gold_sql("account")
+DIM_PRODUCT_SQL = gold_sql("product")
+DIM_PORTFOLIO_SQL = gold_sql("portfolio")
+FACT_TRANSACTION_SQL = FACT_SQL

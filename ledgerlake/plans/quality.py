@@ -16,7 +16,7 @@ from ledgerlake.operators import integrity, profiling
 from ledgerlake.functions.casting import money
 from ledgerlake.operators.classify import REASON, REPEATED, REQUIRED_FAILED, audit_aggregates, typed
 from ledgerlake.operators.marts import gold_projection
-from ledgerlake.plans.validation import classified_frame, silver_frame
+from ledgerlake.plans.validation import classified_frame, classified_sql, rule_sql as _rule_sql, silver_frame, silver_sql
 from ledgerlake.sources.tables import read_bronze
 
 
@@ -200,3 +200,87 @@ def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("silver_sum").eqNullSafe(F.col("gold_sum")).alias("sums_agree"),
     )
 
+
+
+# Reference SQL (DuckDB) for the quality reports, over the Bronze tables
+# registered as views under their names.
+
+def _classified(entity: str) -> str:
+    return f"({classified_sql(contract(entity))})"
+
+
+REQUIRED_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, '{r}' AS column_name, count(*) FILTER (WHERE {r} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {r} IS NOT NULL AND trim({r}::VARCHAR, ' ') = '') AS blank_rows
+FROM {_classified(c.entity)}"""
+    for c in ENTITIES for r in c.required
+)
+
+QUARANTINE_INDEX_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, {c.key} AS key_value, source_file, file_time, validation_reason
+FROM {_classified(c.entity)} WHERE validation_reason IS NOT NULL"""
+    for c in ENTITIES
+)
+
+QUARANTINE_BY_FILE_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{c.entity}' AS entity, source_file, validation_reason, count(*) AS quarantined_rows,
+       any_value(n) AS source_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY source_file) AS n FROM {_classified(c.entity)})
+WHERE validation_reason IS NOT NULL GROUP BY ALL)"""
+    for c in ENTITIES
+)
+
+QUARANTINE_DAILY_TREND_SQL = f"""
+SELECT transaction_date, validation_reason, count(*) AS quarantined_rows
+FROM {_classified('transaction')} WHERE validation_reason IS NOT NULL GROUP BY ALL"""
+
+LAYER_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE validation_reason IS DISTINCT FROM 'null') AS passed_required,
+       count(*) FILTER (WHERE validation_reason IS NULL OR validation_reason = 'business_rule') AS passed_duplicate,
+       count(*) FILTER (WHERE validation_reason IS NULL) AS silver_rows,
+       count(*) FILTER (WHERE validation_reason IS NULL) AS gold_rows
+FROM {_classified(c.entity)}"""
+    for c in ENTITIES
+)
+
+
+def _silver(entity: str) -> str:
+    return f"({silver_sql(contract(entity))})"
+
+
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, '{col}' AS column_name, ch.{col} AS key_value, count(*) AS orphan_rows
+FROM {_silver(c.entity)} ch WHERE ch.{col} IS NOT NULL
+  AND ch.{col} NOT IN (SELECT {contract(parent).key} FROM {_silver(parent)})
+GROUP BY ALL"""
+    for c in ENTITIES for col, parent in c.foreign_keys
+)
+
+CURRENCY_CONSISTENCY_SQL = f"""
+SELECT t.transaction_id, t.account_id, upper(trim(t.currency, ' ')) AS transaction_currency,
+       upper(trim(a.currency, ' ')) AS account_currency
+FROM {_silver('transaction')} t JOIN {_silver('account')} a USING (account_id)
+WHERE t.currency IS NOT NULL AND a.currency IS NOT NULL
+  AND upper(trim(t.currency, ' ')) <> upper(trim(a.currency, ' '))"""
+
+AMOUNT_PRICE_MISMATCH_SQL = f"""
+WITH t AS (SELECT transaction_id, quantity, TRY_CAST(price AS DECIMAL(18,2)) AS price,
+                  TRY_CAST(amount AS DECIMAL(18,2)) AS amount
+           FROM {_silver('transaction')}
+           WHERE quantity IS NOT NULL AND isfinite(price) AND isfinite(amount))
+SELECT transaction_id, quantity, price, amount, (quantity * price)::DECIMAL(38,2) AS expected_amount,
+       (amount - (quantity * price))::DECIMAL(38,2) AS difference
+FROM t WHERE price IS NOT NULL AND amount IS NOT NULL AND amount <> (quantity * price)::DECIMAL(38,2)"""
+
+RULE_VIOLATIONS_SQL = {
+    c.entity: " UNION ALL ".join(
+        f"SELECT {c.key}, source_file, '{r.name}' AS rule FROM {_classified(c.entity)} WHERE {_rule_sql(c, r.name)}"
+        for r in c.rules
+    )
+    for c in ENTITIES if c.rules
+}
+ACCOUNT_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["account"]
+PRODUCT_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["product"]
+TRANSACTION_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["transaction"]
+PORTFOLIO_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["portfolio"]

@@ -253,23 +253,22 @@ def _sql_cast(name: str, kind: str) -> str:
     return col
 
 
+def rule_sql(c: Contract, name: str) -> str:
+    """One business rule as a DuckDB predicate over typed columns (NULL counts as passing)."""
+    if name == "bad_status":
+        allowed = {"account": ACCOUNT_STATUSES, "product": PRODUCT_STATUSES, "transaction": TRANSACTION_STATUSES}
+        status = "account_status" if c.entity == "account" else "status"
+        values = ", ".join(f"'{v}'" for v in allowed[c.entity])
+        return f"coalesce({status} NOT IN ({values}), false)"
+    if name == "bad_quantity":
+        return "coalesce(quantity <= 0, false)"
+    measure = {"negative_balance": "balance", "negative_rate": "interest_rate", "negative_price": "price",
+               "negative_amount": "amount", "negative_value": "total_value"}[name]
+    return f"coalesce({measure} < 0, false)"
+
+
 def _sql_rule(c: Contract) -> str:
-    parts = []
-    for r in c.rules:
-        if r.name == "bad_status":
-            allowed = {"account": ACCOUNT_STATUSES, "product": PRODUCT_STATUSES, "transaction": TRANSACTION_STATUSES}[
-                c.entity
-            ]
-            status = "account_status" if c.entity == "account" else "status"
-            values = ", ".join(f"'{v}'" for v in allowed)
-            parts.append(f"coalesce({status} NOT IN ({values}), false)")
-        elif r.name == "bad_quantity":
-            parts.append("coalesce(quantity <= 0, false)")
-        else:
-            measure = {"negative_balance": "balance", "negative_rate": "interest_rate", "negative_price": "price",
-                       "negative_amount": "amount", "negative_value": "total_value"}[r.name]
-            parts.append(f"coalesce({measure} < 0, false)")
-    return " OR ".join(parts) or "false"
+    return " OR ".join(rule_sql(c, r.name) for r in c.rules) or "false"
 
 
 def classified_sql(c: Contract) -> str:
