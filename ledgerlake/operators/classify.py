@@ -31,14 +31,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import broadcast_limit
 from ledgerlake.contracts import LINEAGE_COLUMNS, Contract
-from ledgerlake.functions.casting import typed_projection
-from ledgerlake.functions.text import is_missing
+from ledgerlake.functions.casting import parse_as, typed_projection
+from ledgerlake.functions.text import is_blank, is_missing
 
 NULL = "null"
 DUPLICATE = "duplicate"
 BUSINESS_RULE = "business_rule"
+DATATYPE = "datatype"
 REASONS = (NULL, DUPLICATE, BUSINESS_RULE)
 
+DATATYPE_FAILED = "_datatype_failed"
 REQUIRED_FAILED = "_required_failed"
 REPEATED = "_repeated"
 REASON = "validation_reason"
@@ -47,9 +49,26 @@ REASON = "validation_reason"
 _ROW_OVERHEAD_BYTES = 48
 
 
-def typed(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS) -> DataFrame:
-    """Cast every contract column; unparseable values become NULL."""
-    return bronze.select(*typed_projection(c, keep=keep))
+def typed(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
+          datatype_flag: bool = False) -> DataFrame:
+    """Cast every contract column; unparseable values become NULL.
+
+    With ``datatype_flag``, also adds ``_datatype_failed``: some typed column
+    held a non-blank raw value whose cast failed.
+    """
+    cols = typed_projection(c, keep=keep)
+    if datatype_flag:
+        cols.append(datatype_failed(c).alias(DATATYPE_FAILED))
+    return bronze.select(*cols)
+
+
+def datatype_failed(c: Contract) -> Column:
+    """Over raw columns: a typed column is non-blank but does not parse."""
+    checks = [
+        F.col(n).isNotNull() & ~F.coalesce(is_blank(F.col(n)), F.lit(False)) & parse_as(F.col(n), c.kind(n)).isNull()
+        for n in c.typed_columns
+    ]
+    return reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
 
 
 def required_failed(c: Contract) -> Column:
@@ -96,21 +115,28 @@ def join_measured(rows: DataFrame, small: DataFrame, key: str) -> DataFrame:
     return rows.join(side, on=key, how="left")
 
 
-def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS) -> DataFrame:
+def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
+             datatype_check: bool = False) -> DataFrame:
     """Typed rows plus ``validation_reason`` (NULL for rows that reach Silver).
 
     Also carries ``_required_failed``, ``_repeated`` and one boolean column per
     business rule (``rule_<name>``) for callers that report stages or rules.
+
+    ``datatype_check`` (off by default) adds a first check, reason
+    ``datatype``, for rows with a non-blank value that does not parse; such
+    rows then take no part in the duplicate count.
     """
-    flagged = typed(bronze, c, keep).withColumn(REQUIRED_FAILED, required_failed(c))
+    flagged = typed(bronze, c, keep, datatype_flag=datatype_check)
+    early = F.col(DATATYPE_FAILED) if datatype_check else F.lit(False)
+    flagged = flagged.withColumn(REQUIRED_FAILED, required_failed(c) | early)
     joined = join_measured(flagged, repeated_keys(flagged, c.key), c.key)
     repeated = F.coalesce(F.col(REPEATED), F.lit(False))
     rule_cols = [rule_broken(r).alias(f"rule_{r.name}") for r in c.rules]
-    reason = (
-        F.when(F.col(REQUIRED_FAILED), F.lit(NULL))
-        .when(repeated, F.lit(DUPLICATE))
-        .when(any_rule_broken(c), F.lit(BUSINESS_RULE))
-    )
+    checks = [(F.col(DATATYPE_FAILED), DATATYPE)] if datatype_check else []
+    checks += [(F.col(REQUIRED_FAILED), NULL), (repeated, DUPLICATE), (any_rule_broken(c), BUSINESS_RULE)]
+    reason = None
+    for condition, name in checks:
+        reason = F.when(condition, F.lit(name)) if reason is None else reason.when(condition, F.lit(name))
     return joined.select(
         *c.names, *keep, F.col(REQUIRED_FAILED), repeated.alias(REPEATED), *rule_cols, reason.alias(REASON)
     )
@@ -125,7 +151,7 @@ def quarantined_rows(classified: DataFrame, c: Contract, keep: tuple[str, ...] =
 
 
 def audit_aggregates() -> list[Column]:
-    """Counts of one entity's outcomes; the four outcomes sum to ``source_count``."""
+    """Counts of one entity's outcomes; the outcomes sum to ``source_count``."""
     reason = F.col(REASON)
     return [
         F.count(F.lit(1)).alias("source_count"),
@@ -133,6 +159,7 @@ def audit_aggregates() -> list[Column]:
         F.count_if(reason == DUPLICATE).alias("duplicate_count"),
         F.count_if(reason == BUSINESS_RULE).alias("business_rule_count"),
         F.count_if(reason.isNull()).alias("silver_count"),
+        F.count_if(reason == DATATYPE).alias("datatype_count"),
     ]
 
 

@@ -59,7 +59,7 @@ class Run:
 
 AUDIT_SCHEMA = T.StructType(
     [T.StructField("entity", T.StringType())]
-    + [T.StructField(n, T.LongType()) for n in AUDIT_COUNTS]
+    + [T.StructField(n, T.LongType()) for n in (*AUDIT_COUNTS, "datatype_count")]
     + [T.StructField("audit_timestamp", T.TimestampType()), T.StructField("run_id", T.StringType())]
 )
 
@@ -92,15 +92,17 @@ def layout(spark: SparkSession, base_dir: str) -> LakeLayout:
 
 
 def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
-                   write_audit_row: bool = True) -> dict[str, int]:
+                   write_audit_row: bool = True, datatype_check: bool = False) -> dict[str, int]:
     """Classify one entity's Bronze rows and write Silver, quarantine and (optionally) audit.
 
-    Returns the audit counts.
+    ``datatype_check`` turns on the opt-in ``datatype`` check (counted in
+    ``datatype_count``); by default Silver is unchanged by it. Returns the
+    audit counts.
     """
     spark = bronze.sparkSession
     # Silver and quarantine both derive from one classified pass; rows are kept
     # (memory, spilling to disk) only for the duration of this entity's writes.
-    classified = classify(bronze, c).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify(bronze, c, datatype_check=datatype_check).persist(StorageLevel.MEMORY_AND_DISK)
     observation = Observation(f"audit_{c.entity}_{run.run_id}")
     observed = classified.observe(observation, *audit_aggregates())
     write_snapshot(silver_rows(observed, c), lake.silver(c.entity))
@@ -125,7 +127,8 @@ def append_audit(spark: SparkSession, lake: LakeLayout, run: Run, counts: dict[s
     """Write one audit row per entity of a run in a single write."""
     if not counts:
         return
-    rows = [(e, *[k[n] for n in AUDIT_COUNTS], run.started, run.run_id) for e, k in counts.items()]
+    rows = [(e, *[k[n] for n in AUDIT_COUNTS], k.get("datatype_count", 0), run.started, run.run_id)
+            for e, k in counts.items()]
     write_audit(spark.createDataFrame(rows, AUDIT_SCHEMA), lake.audit)
 
 

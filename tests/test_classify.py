@@ -175,3 +175,16 @@ def test_bad_header_fails_before_any_write(spark, sf001, tmp_path):
         validation.bronze_to_silver(spark, str(broken))
     lake = validation.layout(spark, str(broken))
     assert not os.path.exists(lake.silver("customer"))
+
+
+def test_datatype_check_is_opt_in(spark, fresh_lake):
+    rows = [txn(transaction_id="T1", quantity="1e2"), txn(transaction_id="T2"), txn(transaction_id="T3", price="n/a")]
+    c = contract("transaction")
+    off = {r[0]: r[1] for r in classify(bronze_frame(spark, "transaction", rows), c).select(c.key, REASON).collect()}
+    assert off == {"T1": None, "T2": None, "T3": None}
+    on = classify(bronze_frame(spark, "transaction", rows), c, datatype_check=True)
+    assert {r[0]: r[1] for r in on.select(c.key, REASON).collect()} == {"T1": "datatype", "T2": None, "T3": "datatype"}
+    lake = validation.layout(spark, "/made-up/input")
+    counts = validation.validate_frame(bronze_frame(spark, "transaction", rows), c, lake, validation.Run.start(),
+                                       datatype_check=True)
+    assert counts["datatype_count"] == 2 and counts["silver_count"] == 1
