@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import broadcast_limit
-from ledgerlake.contracts import LINEAGE_COLUMNS, Contract
+from ledgerlake.contracts import LINEAGE_COLUMNS, STRING, Contract
 from ledgerlake.functions.casting import parse_as, typed_projection
 from ledgerlake.functions.text import is_blank, is_missing
 
@@ -72,7 +72,9 @@ def datatype_failed(c: Contract) -> Column:
 
 
 def required_failed(c: Contract) -> Column:
-    return reduce(lambda a, b: a | b, [is_missing(F.col(r)) for r in c.required])
+    """A required column is NULL, or (for text columns) blank, after the cast."""
+    checks = [is_missing(F.col(r)) if c.kind(r) == STRING else F.col(r).isNull() for r in c.required]
+    return reduce(lambda a, b: a | b, checks)
 
 
 def rule_broken(rule) -> Column:
