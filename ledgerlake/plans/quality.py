@@ -16,7 +16,8 @@ from ledgerlake.operators import integrity, profiling
 from ledgerlake.functions.casting import money
 from ledgerlake.operators.classify import REASON, REPEATED, REQUIRED_FAILED, audit_aggregates, typed
 from ledgerlake.operators.marts import gold_projection
-from ledgerlake.plans.validation import classified_frame, classified_sql, rule_sql as _rule_sql, silver_frame, silver_sql
+from ledgerlake.plans.validation import _sql_cast, classified_frame, classified_sql, silver_frame, silver_sql
+from ledgerlake.plans.validation import rule_sql as _rule_sql
 from ledgerlake.sources.tables import read_bronze
 
 
@@ -205,6 +206,10 @@ def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the quality reports, over the Bronze tables
 # registered as views under their names.
 
+def _required_missing_sql(c) -> list[str]:
+    return [f"(({_sql_cast(r, c.kind(r))}) IS NULL OR trim(b.{r}, ' ') = '')" for r in c.required]
+
+
 def _classified(entity: str) -> str:
     return f"({classified_sql(contract(entity))})"
 
@@ -284,3 +289,41 @@ ACCOUNT_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["account"]
 PRODUCT_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["product"]
 TRANSACTION_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["transaction"]
 PORTFOLIO_RULE_VIOLATIONS_SQL = RULE_VIOLATIONS_SQL["portfolio"]
+
+TYPED_CAST_TRANSACTION_SQL = (
+    "SELECT " + ", ".join(f"{_sql_cast(n, k)} AS {n}" for n, k in contract("transaction").columns)
+    + ", source_file, file_time FROM bronze_transaction"
+)
+
+DATATYPE_QUARANTINE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, {c.key} AS key_value, source_file, '{n}' AS column_name, {n} AS raw_value
+FROM bronze_{c.entity} WHERE {n} IS NOT NULL AND trim({n}, ' ') <> '' AND ({_sql_cast(n, c.kind(n))}) IS NULL"""
+    for c in ENTITIES for n in c.typed_columns
+)
+
+DATA_QUALITY_SCORECARD_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, '{n}' AS column_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE {n} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {n} IS NOT NULL AND trim({n}, ' ') = '') AS blank_rows,
+       {"0" if k == "string" else f"count(*) FILTER (WHERE {n} IS NOT NULL AND trim({n}, ' ') <> '' AND ({_sql_cast(n, k)}) IS NULL)"}::BIGINT AS cast_failures,
+       count(DISTINCT {n}) AS distinct_values
+FROM bronze_{c.entity}"""
+    for c in ENTITIES for n, k in c.columns
+)
+
+LATE_ARRIVALS_PROFILE_SQL = f"""
+WITH t AS (SELECT source_file, file_time, {_sql_cast('transaction_date', 'date')} AS d FROM bronze_transaction)
+SELECT source_file, min(file_time) AS file_time, count(*) AS rows,
+       count(*) FILTER (WHERE (file_time::DATE - d) > 7) AS late_rows, max(file_time::DATE - d)::INTEGER AS max_lateness_days
+FROM t GROUP BY source_file"""
+
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, {c.key} AS key_value, count(*) AS row_count,
+       count(DISTINCT ({', '.join(f'b.{n}' for n in c.names)})) AS distinct_versions,
+       count(DISTINCT source_file) AS file_count
+FROM bronze_{c.entity} b JOIN (SELECT {c.key} FROM {_classified(c.entity)} WHERE validation_reason IS DISTINCT FROM 'null'
+     GROUP BY 1 HAVING count(*) > 1) k USING ({c.key})
+WHERE NOT ({' OR '.join(_required_missing_sql(c))})
+GROUP BY {c.key}"""
+    for c in ENTITIES
+)

@@ -35,6 +35,11 @@ CASES = [
     ("product_rule_violations", quality.product_rule_violations, quality.PRODUCT_RULE_VIOLATIONS_SQL),
     ("transaction_rule_violations", quality.transaction_rule_violations, quality.TRANSACTION_RULE_VIOLATIONS_SQL),
     ("portfolio_rule_violations", quality.portfolio_rule_violations, quality.PORTFOLIO_RULE_VIOLATIONS_SQL),
+    ("typed_cast_transaction", quality.typed_cast_transaction, quality.TYPED_CAST_TRANSACTION_SQL),
+    ("datatype_quarantine", quality.datatype_quarantine, quality.DATATYPE_QUARANTINE_SQL),
+    ("data_quality_scorecard", quality.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
+    ("late_arrivals_profile", quality.late_arrivals_profile, quality.LATE_ARRIVALS_PROFILE_SQL),
+    ("duplicate_keys", quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
 ]
 
 
