@@ -88,8 +88,9 @@ def any_rule_broken(c: Contract) -> Column:
 
 
 def sized_broadcast(df: DataFrame, spark: SparkSession, size_bytes: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when its measured size is under the limit."""
-    return F.broadcast(df) if size_bytes <= broadcast_limit(spark) else df
+    """Broadcast ``df`` only when its measured size is under the limit; otherwise ask
+    for a sort-merge join, which adaptive execution splits when a key is skewed."""
+    return F.broadcast(df) if size_bytes <= broadcast_limit(spark) else df.hint("merge")
 
 
 def repeated_keys(flagged: DataFrame, key: str) -> DataFrame:

@@ -173,24 +173,25 @@ def routes(verdict: DataFrame) -> DataFrame:
     return verdict.withColumn("destination", destination).withColumn("kept", F.row_number().over(w) == 1)
 
 
-def records_of_accepted(verdict: DataFrame) -> DataFrame:
+def records_of_accepted(verdict: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per CSV record after the header of each valid file.
 
     ``fields`` maps each header name to the value in its position (empty
     values and positions past a short row give NULL; values past the header
-    are dropped); ``field_count`` is the record's own width.
+    are dropped); ``field_count`` is the record's own width. ``carry`` names
+    file-level columns copied onto every record.
     """
     rows = verdict.where(F.col("valid")).select(
-        "path", "entity", "header", "modified_at",
+        "path", "entity", "header", "modified_at", *carry,
         F.posexplode(F.slice(F.col("_records"), 2, 2147483647)).alias("pos", "raw_record"),
     )
     values = csv_fields(F.col("raw_record"))
     return rows.select(
-        "path", "entity", "modified_at", "header", "raw_record",
+        "path", "entity", "modified_at", *carry, "header", "raw_record",
         (F.col("pos") + 1).cast("int").alias("record_no"),
         values.alias("_values"),
     ).select(
-        "path", "entity", "modified_at", "raw_record", "record_no",
+        "path", "entity", "modified_at", *carry, "raw_record", "record_no",
         F.map_from_arrays(
             F.col("header"),
             F.transform(F.col("header"), lambda _, i: F.nullif(F.get(F.col("_values"), i), F.lit(""))),

@@ -17,20 +17,16 @@ from ledgerlake.operators import gate
 from ledgerlake.operators.classify import classify, silver_rows
 from ledgerlake.plans.validation import LakeLayout, Run, layout
 from ledgerlake.sources.sinks import read_back, write_run_partitions
-from ledgerlake.sources.tables import bronze_schema, read_bronze, read_events, read_landing
+from ledgerlake.sources.tables import bronze_schema, read_bronze, read_events, read_landing, spread_small
 
 
 FILE_KEY = "file_key"
 
 
-def _spread(landing: DataFrame) -> DataFrame:
-    """Spread landing objects over tasks so files are parsed in parallel."""
-    n = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return landing.repartition(n, "path")
-
-
 def gate_landing(landing: DataFrame) -> DataFrame:
-    return gate.verdicts(_spread(landing))
+    """Verdicts for a landing listing; a listing that scans into few partitions is
+    spread first so that files are parsed in parallel."""
+    return gate.verdicts(spread_small(landing))
 
 
 def _verdict_view(v: DataFrame) -> DataFrame:
@@ -162,9 +158,9 @@ def accepted_bronze_rows(routed: DataFrame, entity: str) -> DataFrame:
     """Bronze-shaped rows (all strings) from the valid, kept files of one entity."""
     c = contract(entity)
     kept = routed.where(F.col("valid") & F.col("kept") & (F.col("entity") == entity))
-    recs = gate.records_of_accepted(kept)
-    dest = kept.select("path", "destination")
-    recs = recs.join(dest, "path")
+    # The destination rides along with each file's records: no join back by path,
+    # so the records of one very large file never meet in a single reducer.
+    recs = gate.records_of_accepted(kept, carry=("destination",))
     return recs.select(
         *[F.col("fields").getItem(n).alias(n) for n in c.names],
         F.col("destination").alias("source_file"),
