@@ -200,6 +200,29 @@ def bronze_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_run_audit(spark, lake, run)
 
 
+def datatype_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate every entity with the opt-in datatype check; return this run's audit rows.
+
+    Rows with a non-blank value that does not parse are quarantined as
+    ``datatype`` before any other check and counted in ``datatype_count``.
+    """
+    bronze = {c.entity: read_bronze(spark, base_dir, c.entity) for c in ENTITIES}
+    lake = LakeLayout(layout(spark, base_dir).table("datatype_checked"))
+    run = Run.start()
+    results: dict[str, dict[str, int]] = {}
+    try:
+        for c in ENTITIES:
+            results[c.entity] = validate_frame(bronze[c.entity], c, lake, run, write_audit_row=False,
+                                               datatype_check=True)
+    finally:
+        append_audit(spark, lake, run, results)
+    return (
+        read_back(spark, lake.audit)
+        .where(F.col("run_id") == run.run_id)
+        .select("entity", *AUDIT_COUNTS, "datatype_count", "audit_timestamp")
+    )
+
+
 def quarantine_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write this run's quarantined transactions and return them as stored."""
     c = contract("transaction")

@@ -55,8 +55,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     all per-row parsing in one task; a round-robin repartition of that
     small input lets every core share the work.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's partitioning keep the input as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 

@@ -188,3 +188,26 @@ def test_datatype_check_is_opt_in(spark, fresh_lake):
     counts = validation.validate_frame(bronze_frame(spark, "transaction", rows), c, lake, validation.Run.start(),
                                        datatype_check=True)
     assert counts["datatype_count"] == 2 and counts["silver_count"] == 1
+
+
+def test_gold_trims_fact_ids_so_padded_twins_collide(spark):
+    from ledgerlake.operators.marts import gold_projection
+
+    c = contract("transaction")
+    silver = classify(bronze_frame(spark, "transaction", [txn(), txn(transaction_id=" T1")]), c)
+    fact = gold_projection(silver.where(F.col(REASON).isNull()).select(*c.names), c)
+    assert sorted(r.transaction_id for r in fact.collect()) == ["T1", "T1"]
+    dim = gold_projection(classify(bronze_frame(spark, "customer", [
+        {"customer_id": " C1", "customer_name": " Ann ", "email": " A@B.C "}]), contract("customer"))
+        .select(*contract("customer").names), contract("customer")).first()
+    assert (dim.customer_id, dim.customer_name, dim.email) == (" C1", "Ann", "a@b.c")
+
+
+def test_datatype_audit_counts_unparseable_values(spark, sf01, fresh_lake):
+    rows = {r.entity: r for r in validation.datatype_audit(spark, sf01).collect()}
+    default = {r.entity: r for r in validation.bronze_to_silver(spark, sf01).collect()}
+    for entity, r in rows.items():
+        assert r.null_count + r.duplicate_count + r.business_rule_count + r.silver_count + r.datatype_count == \
+            r.source_count
+        assert r.silver_count <= default[entity].silver_count
+    assert sum(r.datatype_count for r in rows.values()) > 0
