@@ -181,7 +181,7 @@ def fact_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*contract("transaction").names, "txn_month")
 
 
-# Reference SQL (DuckDB) for the Gold reports, over the Bronze tables
+# Cross-check SQL (DuckDB) for the Gold reports, over the Bronze tables
 # registered as views under their names. Gold rows are Silver rows
 # (see validation.silver_sql) with the contract's text clean-up.
 

@@ -203,7 +203,7 @@ def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the quality reports, over the Bronze tables
+# Cross-check SQL (DuckDB) for the quality reports, over the Bronze tables
 # registered as views under their names.
 
 def _required_missing_sql(c) -> list[str]:

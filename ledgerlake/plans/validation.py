@@ -253,7 +253,7 @@ def classified_frame(spark: SparkSession, base_dir: str, entity: str) -> DataFra
     return classify(read_bronze(spark, base_dir, entity), c, keep=LINEAGE_COLUMNS)
 
 
-# Reference SQL (DuckDB) stating the same classification independently of Spark.
+# Cross-check SQL (DuckDB) stating the same classification independently of Spark.
 # Each view of a Bronze table is registered under its table name.
 
 def _sql_cast(name: str, kind: str) -> str:

@@ -110,7 +110,7 @@ def test_outcomes_sum_to_source(spark, sf01):
 
 
 @pytest.mark.parametrize("entity", [c.entity for c in ENTITIES])
-def test_silver_matches_reference_sql(spark, sf01, entity):
+def test_silver_matches_cross_check_sql(spark, sf01, entity):
     sql = getattr(validation, f"VALIDATE_{entity.upper()}_SQL")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW bronze_{entity} AS SELECT * FROM '{sf01}/bronze_{entity}.parquet'")
@@ -141,7 +141,7 @@ def _norm(v):
         return str(v)
 
 
-def test_bronze_to_silver_audit_matches_reference_sql(spark, sf01, fresh_lake):
+def test_bronze_to_silver_audit_matches_cross_check_sql(spark, sf01, fresh_lake):
     con = duckdb.connect()
     for c in ENTITIES:
         con.execute(f"CREATE VIEW bronze_{c.entity} AS SELECT * FROM '{sf01}/bronze_{c.entity}.parquet'")

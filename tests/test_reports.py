@@ -1,4 +1,4 @@
-"""Reports and Gold tables compared with their reference SQL run by DuckDB."""
+"""Reports and Gold tables compared with their cross-check SQL run by DuckDB."""
 
 import datetime as dt
 import decimal
@@ -73,7 +73,7 @@ def duck(sf01):
 
 
 @pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, duck, name, job, sql):
+def test_matches_cross_check_sql(spark, sf01, duck, name, job, sql):
     got = job(spark, sf01)
     expected = duck.execute(sql)
     names = [d[0] for d in expected.description]
