@@ -4,9 +4,10 @@ All locations come from the Spark session so that a cluster job writes to
 the shared storage its operators configured:
 
 * ``spark.ledgerlake.lakeRoot`` names the lake (Silver, quarantine, audit,
-  Gold, manifests, stream checkpoints). When unset, the lake lives under
-  ``spark.checkpoint.dir``, the shared folder the cluster already names for
-  reliable checkpoints.
+  Gold, manifests, stream checkpoints). Set it for a lake that outlives one
+  application. When unset, each application gets its own lake in a folder
+  under ``spark.checkpoint.dir``, the shared folder the cluster already
+  names for reliable checkpoints.
 * ``spark.ledgerlake.broadcastLimitBytes`` caps the measured size of a side
   that may be broadcast (default 64 MiB). Larger sides take a shuffle join.
 """
@@ -41,7 +42,7 @@ def lake_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder for the lake's tables"
         )
-    return base.rstrip("/") + "/ledgerlake"
+    return f"{base.rstrip('/')}/ledgerlake/{spark.sparkContext.applicationId}"
 
 
 def lake_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
