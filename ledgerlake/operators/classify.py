@@ -118,20 +118,17 @@ def join_measured(rows: DataFrame, small: DataFrame, key: str) -> DataFrame:
     return rows.join(side, on=key, how="left")
 
 
-def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
-             datatype_check: bool = False) -> DataFrame:
-    """Typed rows plus ``validation_reason`` (NULL for rows that reach Silver).
-
-    Also carries ``_required_failed``, ``_repeated`` and one boolean column per
-    business rule (``rule_<name>``) for callers that report stages or rules.
-
-    ``datatype_check`` (off by default) adds a first check, reason
-    ``datatype``, for rows with a non-blank value that does not parse; such
-    rows then take no part in the duplicate count.
-    """
+def flag_rows(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
+              datatype_check: bool = False) -> DataFrame:
+    """Typed rows with ``_required_failed`` (and ``_datatype_failed`` when asked)."""
     flagged = typed(bronze, c, keep, datatype_flag=datatype_check)
     early = F.col(DATATYPE_FAILED) if datatype_check else F.lit(False)
-    flagged = flagged.withColumn(REQUIRED_FAILED, required_failed(c) | early)
+    return flagged.withColumn(REQUIRED_FAILED, required_failed(c) | early)
+
+
+def classify_flagged(flagged: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
+                     datatype_check: bool = False) -> DataFrame:
+    """Add ``validation_reason`` to rows from ``flag_rows``."""
     joined = join_measured(flagged, repeated_keys(flagged, c.key), c.key)
     repeated = F.coalesce(F.col(REPEATED), F.lit(False))
     rule_cols = [rule_broken(r).alias(f"rule_{r.name}") for r in c.rules]
@@ -145,6 +142,20 @@ def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COL
     )
 
 
+def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
+             datatype_check: bool = False) -> DataFrame:
+    """Typed rows plus ``validation_reason`` (NULL for rows that reach Silver).
+
+    Also carries ``_required_failed``, ``_repeated`` and one boolean column per
+    business rule (``rule_<name>``) for callers that report stages or rules.
+
+    ``datatype_check`` (off by default) adds a first check, reason
+    ``datatype``, for rows with a non-blank value that does not parse; such
+    rows then take no part in the duplicate count.
+    """
+    return classify_flagged(flag_rows(bronze, c, keep, datatype_check), c, keep, datatype_check)
+
+
 def silver_rows(classified: DataFrame, c: Contract) -> DataFrame:
     return classified.where(F.col(REASON).isNull()).select(*c.names)
 

@@ -56,7 +56,7 @@ def _append_run(spark: SparkSession, lake: LakeLayout, run: Run, status: str, fi
     row = (run.run_id, status, files.get("seen", 0), files.get("accepted", 0), files.get("rejected", 0),
            source, silver, source - silver)
     path = lake.table("audit", "runs")
-    write_run_partitions(spark.createDataFrame([row], RUN_AUDIT_SCHEMA), path, ("run_id",))
+    write_run_partitions(spark.createDataFrame([row], RUN_AUDIT_SCHEMA), path, ("run_id",), rebalance=False)
     return read_back(spark, path).where(F.col("run_id") == run.run_id).select(*RUN_AUDIT_SCHEMA.names)
 
 

@@ -39,6 +39,8 @@ from ledgerlake.operators.classify import (
     audit_aggregates,
     audit_frame,
     classify,
+    classify_flagged,
+    flag_rows,
     quarantined_rows,
     silver_rows,
 )
@@ -100,9 +102,10 @@ def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
     audit counts.
     """
     spark = bronze.sparkSession
-    # Silver and quarantine both derive from one classified pass; rows are kept
-    # (memory, spilling to disk) only for the duration of this entity's writes.
-    classified = classify(bronze, c, datatype_check=datatype_check).persist(StorageLevel.MEMORY_AND_DISK)
+    # One scan and cast serves the key count, Silver and quarantine: the typed rows
+    # are kept (memory, spilling to disk) only for the duration of this entity's writes.
+    flagged = flag_rows(bronze, c, datatype_check=datatype_check).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_flagged(flagged, c, datatype_check=datatype_check)
     observation = Observation(f"audit_{c.entity}_{run.run_id}")
     observed = classified.observe(observation, *audit_aggregates())
     write_snapshot(silver_rows(observed, c), lake.silver(c.entity))
@@ -117,7 +120,7 @@ def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
         )
         write_quarantine(quarantine, lake.quarantine(c.entity))
 
-    classified.unpersist()
+    flagged.unpersist()
     if write_audit_row:
         append_audit(spark, lake, run, {c.entity: counts})
     return counts

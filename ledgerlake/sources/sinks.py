@@ -16,16 +16,17 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_run_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+def write_run_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], rebalance: bool = True) -> None:
     """Partitioned write that replaces only the partitions present in ``df``.
 
     Rows are rebalanced on the partition columns first: adaptive execution
     then merges small partitions and splits a skewed one (a hot file or
-    reason), so each folder gets few, evenly sized files.
+    reason), so each folder gets few, evenly sized files. Frames of a few
+    rows built on the driver (audit rows) skip the rebalance.
     """
+    out = df.hint("rebalance", *partition_by) if rebalance else df.coalesce(1)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_by)
@@ -40,7 +41,7 @@ def write_quarantine(df: DataFrame, path: str) -> None:
 
 def write_audit(df: DataFrame, path: str) -> None:
     """Audit rows, one folder per run and entity, so a retry replaces its own row."""
-    write_run_partitions(df, path, ("run_id", "entity"))
+    write_run_partitions(df, path, ("run_id", "entity"), rebalance=False)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

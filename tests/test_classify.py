@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bronze_frame
+from bronze_rows import bronze_frame
 from ledgerlake.contracts import ENTITIES, contract
 from ledgerlake.operators.classify import REASON, audit_frame, classify
 from ledgerlake.plans import validation

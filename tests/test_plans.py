@@ -5,7 +5,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from conftest import bronze_frame
+from bronze_rows import bronze_frame
 from ledgerlake.contracts import contract
 from ledgerlake.operators.classify import REASON, classify
 from ledgerlake.plans import gold, validation
