@@ -262,3 +262,41 @@ DIM_ACCOUNT_SQL = gold_sql("account")
 DIM_PRODUCT_SQL = gold_sql("product")
 DIM_PORTFOLIO_SQL = gold_sql("portfolio")
 FACT_TRANSACTION_SQL = FACT_SQL
+
+
+def gold_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold ids carried by more than one Silver row once trimmed, with their raw variants.
+
+    Silver keys are unique as raw text, but Gold trims ids, so ``T1`` and
+    `` T1`` meet in the fact. A collision needs a padded key, so only the
+    trimmed values of padded keys (a small, measured set) are looked up in
+    Silver; keys are never grouped as a whole.
+    """
+    frames = []
+    for c in ENTITIES:
+        if c.key not in c.gold_trim:
+            continue
+        silver = silver_frame(spark, base_dir, c.entity).select(
+            F.col(c.key).alias("raw_key"), F.trim(F.col(c.key)).alias("key_value"))
+        padded = silver.where(F.col("raw_key") != F.col("key_value")).select("key_value").distinct()
+        hits = marts.lookup_join(silver, padded.withColumn("_padded", F.lit(True)), "key_value")
+        frames.append(
+            hits.where(F.col("_padded"))
+            .groupBy("key_value")
+            .agg(F.count(F.lit(1)).alias("silver_rows"), F.array_sort(F.collect_list("raw_key")).alias("raw_keys"))
+            .where(F.col("silver_rows") > 1)
+            .select(F.lit(c.entity).alias("entity"), F.lit(c.gold_table).alias("gold_table"),
+                    "key_value", "silver_rows", "raw_keys")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+GOLD_KEY_COLLISIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, '{c.gold_table}' AS gold_table, trim({c.key}, ' ') AS key_value,
+       count(*) AS silver_rows, list_sort(list({c.key})) AS raw_keys
+FROM ({silver_sql(c)}) GROUP BY 3 HAVING count(*) > 1"""
+    for c in ENTITIES if c.key in c.gold_trim
+)

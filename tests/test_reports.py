@@ -23,6 +23,7 @@ CASES = [
     ("star_query", gold.star_query, gold.STAR_QUERY_SQL),
     ("customer_360", gold.customer_360, gold.CUSTOMER_360_SQL),
     ("daily_portfolio_summary", gold.daily_portfolio_summary, gold.DAILY_PORTFOLIO_SUMMARY_SQL),
+    ("gold_key_collisions", gold.gold_key_collisions, gold.GOLD_KEY_COLLISIONS_SQL),
     ("required_violations", quality.required_violations, quality.REQUIRED_VIOLATIONS_SQL),
     ("quarantine_index", quality.quarantine_index, quality.QUARANTINE_INDEX_SQL),
     ("quarantine_by_file", quality.quarantine_by_file, quality.QUARANTINE_BY_FILE_SQL),
@@ -79,3 +80,23 @@ def test_matches_cross_check_sql(spark, sf01, duck, name, job, sql):
     names = [d[0] for d in expected.description]
     assert [n.lower() for n in got.columns] == names
     assert rows_of(got.collect()) == rows_of(expected.fetchall())
+
+
+def test_gold_key_collisions_finds_padded_twins(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from bronze_rows import bronze_frame
+
+    base = tmp_path / "input"
+    for c in ENTITIES:
+        df = spark.read.parquet(f"{sf001}/bronze_{c.entity}.parquet")
+        if c.entity == "transaction":
+            # Two made-up rows whose ids differ only by padding.
+            row = {"transaction_id": "TPAD1", "customer_id": "C1", "account_id": "A1", "product_id": "P1",
+                   "transaction_date": "2025-01-05", "amount": "1.00", "status": "COMPLETED"}
+            extra = bronze_frame(spark, "transaction", [row, {**row, "transaction_id": " TPAD1 "}])
+            df = df.unionByName(extra.withColumn("file_time", F.col("file_time").cast("timestamp_ntz")))
+        df.write.parquet(str(base / f"bronze_{c.entity}.parquet"))
+    got = [(r.entity, r.key_value, r.silver_rows, list(r.raw_keys))
+           for r in gold.gold_key_collisions(spark, str(base)).collect()]
+    assert ("transaction", "TPAD1", 2, [" TPAD1 ", "TPAD1"]) in got
