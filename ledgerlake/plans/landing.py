@@ -16,7 +16,7 @@ from ledgerlake.operators import events as ev
 from ledgerlake.operators import gate
 from ledgerlake.operators.classify import classify, silver_rows
 from ledgerlake.plans.validation import LakeLayout, Run, layout
-from ledgerlake.sources.sinks import read_back, write_run_partitions
+from ledgerlake.sources.sinks import read_back, read_or_empty, write_run_partitions
 from ledgerlake.sources.tables import bronze_schema, read_bronze, read_events, read_landing, spread_small
 
 
@@ -200,9 +200,10 @@ def write_loaded(rows: DataFrame, path: str) -> None:
 
 
 def read_loaded(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Loaded Bronze rows of an entity; empty before any file was loaded."""
     c = contract(entity)
     schema = T.StructType([*bronze_schema(c).fields, T.StructField(FILE_KEY, T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*c.names, *LINEAGE_COLUMNS)
+    return read_or_empty(spark, path, schema).select(*c.names, *LINEAGE_COLUMNS)
 
 
 def load_landing(spark: SparkSession, base_dir: str, lake: LakeLayout, entities=ENTITIES) -> dict[str, DataFrame]:

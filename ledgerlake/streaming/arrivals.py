@@ -36,7 +36,7 @@ from ledgerlake.operators.classify import AUDIT_COUNTS
 from ledgerlake.plans.landing import accepted_bronze_rows, read_loaded, write_loaded
 from ledgerlake.plans.validation import LakeLayout, Run, layout, validate_frame
 from ledgerlake.sources.sinks import read_back, write_run_partitions
-from ledgerlake.sources.tables import LANDING_SCHEMA, bronze_schema, read_bronze
+from ledgerlake.sources.tables import LANDING_SCHEMA, read_bronze
 
 LOADED_SCHEMA = T.StructType(
     [
@@ -140,9 +140,6 @@ class ArrivalRefresh:
 
 def run_arrival_refresh(spark: SparkSession, base_dir: str, source: DataFrame, lake: LakeLayout) -> DataFrame:
     handler = ArrivalRefresh(spark, base_dir, lake)
-    for c in ENTITIES:
-        # An empty loaded area per entity keeps Bronze readable before its first file.
-        write_loaded(spark.createDataFrame([], bronze_schema(c)), handler.loaded_path(c.entity))
     query = (
         source.writeStream.foreachBatch(handler)
         .option("checkpointLocation", lake.table("checkpoints", "arrival_refresh"))
