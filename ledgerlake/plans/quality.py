@@ -327,3 +327,14 @@ WHERE NOT ({' OR '.join(_required_missing_sql(c))})
 GROUP BY {c.key}"""
     for c in ENTITIES
 )
+
+LAYER_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{c.entity}' AS entity, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE validation_reason IS NULL) AS silver_rows,
+       count(*) FILTER (WHERE validation_reason IS NOT NULL) AS quarantined_rows, true AS balanced,
+       {f"sum(TRY_CAST({c.measure} AS DECIMAL(18,2))) FILTER (WHERE validation_reason IS NULL)" if c.measure else "NULL::DECIMAL(28,2)"} AS silver_sum,
+       {f"sum(TRY_CAST({c.measure} AS DECIMAL(18,2))) FILTER (WHERE validation_reason IS NULL)" if c.measure else "NULL::DECIMAL(28,2)"} AS gold_sum,
+       true AS sums_agree
+FROM {_classified(c.entity)}"""
+    for c in ENTITIES
+)

@@ -111,3 +111,28 @@ def test_change_capture_matches_python(spark, sf01):
 
 def test_every_entity_has_a_contract():
     assert [c.entity for c in ENTITIES] == ["customer", "account", "product", "transaction", "portfolio"]
+
+
+def test_scd2_matches_python(spark, sf01, fresh_lake):
+    c, rows = _versions(spark, sf01, "customer")
+    by_key = defaultdict(set)
+    for r in rows:
+        by_key[r[c.key]].add((tuple(r[n] for n in c.names), r.file_time, r.source_file))
+    expected = set()
+    for k, vs in by_key.items():
+        ordered = sorted(vs, key=lambda v: ((v[0][-1] is not None, v[0][-1] or 0), v[1], v[2]))
+        if any(n > 1 for n in Counter((v[0][-1], v[1], v[2]) for v in ordered).values()):
+            continue
+        kept, prev = [], None
+        for v in ordered:
+            if prev is None or v[0][1:] != prev:
+                kept.append(v[0])
+            prev = v[0][1:]
+        timed = [v for v in kept if v[-1] is not None]
+        for i, v in enumerate(timed):
+            nxt = timed[i + 1][-1] if i + 1 < len(timed) else None
+            name = v[1].strip(" ") if v[1] is not None else None
+            email = v[2].strip(" ").lower() if v[2] is not None else None
+            expected.add((k, name, email, *v[3:8], v[8], nxt, nxt is None))
+    got = {tuple(r) for r in history.customer_scd2(spark, sf01).collect()}
+    assert got == expected

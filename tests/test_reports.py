@@ -41,6 +41,7 @@ CASES = [
     ("data_quality_scorecard", quality.data_quality_scorecard, quality.DATA_QUALITY_SCORECARD_SQL),
     ("late_arrivals_profile", quality.late_arrivals_profile, quality.LATE_ARRIVALS_PROFILE_SQL),
     ("duplicate_keys", quality.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
+    ("layer_reconciliation", quality.layer_reconciliation, quality.LAYER_RECONCILIATION_SQL),
 ]
 
 
