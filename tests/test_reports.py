@@ -101,3 +101,14 @@ def test_gold_key_collisions_finds_padded_twins(spark, sf001, tmp_path):
     got = [(r.entity, r.key_value, r.silver_rows, list(r.raw_keys))
            for r in gold.gold_key_collisions(spark, str(base)).collect()]
     assert ("transaction", "TPAD1", 2, [" TPAD1 ", "TPAD1"]) in got
+
+
+def test_gold_catalog_reregistering_replaces(spark, sf001, fresh_lake):
+    first = {r.table_name: (r.row_count, r.column_count) for r in gold.gold_catalog(spark, sf001).collect()}
+    second = {r.table_name: (r.row_count, r.column_count) for r in gold.gold_catalog(spark, sf001).collect()}
+    assert first == second
+    names = sorted(t.name for t in spark.catalog.listTables("gold"))
+    assert names == sorted(first) == sorted(
+        ["dim_customer", "dim_account", "dim_product", "dim_portfolio", "dim_date", "fact_transaction",
+         "daily_portfolio_summary"])
+    assert spark.sql("SELECT count(*) AS n FROM gold.fact_transaction").first().n == first["fact_transaction"][0]
