@@ -35,13 +35,25 @@ def decode_notifications(events: DataFrame, prefix: str = LANDING_PREFIX) -> Dat
         (F.col("_pos") + 1).cast("int").alias("record_no"),
         F.col("_r.s3.bucket.name").alias("bucket"),
         url_decode_plus(F.col("_r.s3.object.key")).alias("key"),
-        F.col("_r.eventTime").try_cast("timestamp").alias("event_time"),
+        utc_event_time(F.col("_r.eventTime")).alias("event_time"),
         "received_at",
         "body",
     )
     return out.where(F.col("key").startswith(prefix))
 
 
+def utc_event_time(text: Column) -> Column:
+    """An ISO-8601 event time as an instant; a time without an offset is read as UTC."""
+    has_zone = text.rlike(r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    date_only = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    zoned = (
+        F.when(has_zone, text)
+        .when(date_only, F.concat(text, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
+    return zoned.try_cast("timestamp")
+
+
 def utc_instant(ntz: Column) -> Column:
     """A zone-less timestamp read as UTC wall-clock time, as an instant."""
     text = F.date_format(ntz, "yyyy-MM-dd HH:mm:ss.SSSSSS")
