@@ -1,5 +1,6 @@
 """Streams: two arrivals equal one batch, and a restart adds nothing."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -89,3 +90,18 @@ def test_event_decode_rules(spark):
 def test_sources_exist(sf01):
     assert os.path.exists(f"{sf01}/landing_files.parquet")
     assert EVENTS_SCHEMA.names == ["event_seq", "received_at", "body"]
+
+
+def test_event_times_are_utc_in_any_session_zone(spark):
+    from ledgerlake.operators.events import utc_event_time
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        values = ["2025-01-22T03:29:59.000Z", "2025-01-22T03:29:59", "2025-01-22T04:29:59+01:00", "bad"]
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        micros = [r.m for r in df.select(F.unix_micros(utc_event_time(F.col("s"))).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = int(dt.datetime(2025, 1, 22, 3, 29, 59, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert micros == [expected, expected, expected, None]
