@@ -78,8 +78,6 @@ def test_event_decode_rules(spark):
         (3, '{"Records":[{"eventTime":"2025-01-02T03:04:05Z","s3":{"object":{"key":"landing/x/%zz.csv"}}}'),
         (4, '{"Records":[{"eventTime":"nope","s3":{"bucket":{"name":"b"},"object":{"key":"landing/x/%zz.csv"}}}]}'),
     ]
-    import datetime as dt
-
     df = spark.createDataFrame([(s, dt.datetime(2025, 1, 3), b) for s, b in bodies], EVENTS_SCHEMA)
     rows = ev.decode_notifications(df).orderBy("event_seq", "record_no").collect()
     assert [(r.event_seq, r.record_no, r.key) for r in rows] == [
