@@ -35,7 +35,7 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-class _Powers:
+class Powers:
     """Powers of the byte step and of its inverse, grown to the longest text seen."""
 
     forward = np.ones(1, dtype=np.uint64)
@@ -52,11 +52,15 @@ class _Powers:
         return cls.forward, cls.backward
 
 
-def word_hashes(text: np.ndarray) -> np.ndarray:
-    """Hashes of the words of one text, given as UTF-8 bytes, in order."""
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[text], [True]))))
+#: Everything in ASCII but letters and digits.
+NO_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def word_hashes(text: np.ndarray, between: np.ndarray = _IS_SPACE) -> np.ndarray:
+    """Hashes of the words of one text, given as UTF-8 bytes, in order; ``between`` marks bytes outside words."""
+    edge = np.flatnonzero(np.diff(np.concatenate(([True], between[text], [True]))))
     start, end = edge[::2], edge[1::2]
-    forward, backward = _Powers.upto(len(text) + 1)
+    forward, backward = Powers.upto(len(text) + 1)
     running = np.zeros(len(text) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[text] * forward[: len(text)], dtype=np.uint64, out=running[1:])
     return mix((running[end] - running[start]) * backward[start])
