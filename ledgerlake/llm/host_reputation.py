@@ -50,7 +50,8 @@ def _rule(rules: Mapping[str, str]) -> Column:
     return found
 
 
-def _with_levels(rows: DataFrame) -> DataFrame:
+def with_levels(rows: DataFrame) -> DataFrame:
+    """Add the ``suffix`` and the registered ``domain`` of each ``host``."""
     labels = F.split("host", r"\.")
     compound = F.array_join(F.slice(labels, -2, 2), ".").isin(*COMPOUND_SUFFIXES) & (F.size(labels) > 2)
     depth = F.when(compound, 2).otherwise(1)
@@ -66,12 +67,12 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``outcomes`` has one row per labelled page: ``host`` and ``good`` (0 or 1). Returns
     ``host``, ``labelled``, ``reputation`` (posterior mean) and ``upper`` (its bound).
     """
-    counts = _with_levels(
+    counts = with_levels(
         outcomes.where("good IS NOT NULL").groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("g"))
     ).checkpoint()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("g"), F.lit(0)).alias("g")).first()
     mean = (total["g"] + 1.0) / (total["n"] + 2.0)
-    scored = _with_levels(hosts.select("host")).withColumn("mean", F.lit(mean)).withColumn("weight", F.lit(2.0))
+    scored = with_levels(hosts.select("host")).withColumn("mean", F.lit(mean)).withColumn("weight", F.lit(2.0))
     for level in LEVELS:
         groups = counts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("g").alias("g")).checkpoint()
         # Groups differ by their sampling error and by a true spread; the rest is the spread.
