@@ -58,6 +58,20 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _groups(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Lists of texts of about ``_GROUP_BYTES`` together, one text at least."""
+    group: list[np.ndarray] = []
+    held = 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= _GROUP_BYTES:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens."""
 
@@ -90,43 +104,48 @@ class WordEncoder:
 
     def encode(self, texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         """The ids of each text, given as UTF-8 bytes, in order."""
-        group: list[np.ndarray] = []
-        held = 0
-        for text in texts:
-            group.append(text)
-            held += len(text)
-            if held >= _GROUP_BYTES:
-                yield from self._encode_group(group)
-                group, held = [], 0
-        if group:
-            yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+        for group in _groups(texts):
+            ends, _, slot, _ = self._look_up(group)
+            size = self.size[slot]
+            total = np.concatenate(([0], np.cumsum(size)))
+            ids = self.ids[np.repeat(self.begin[slot] - total[:-1], size) + np.arange(total[-1])]
+            edges = total[ends]
+            for i in range(len(group)):
+                yield ids[edges[i] : edges[i + 1]]
+
+    def segments(self, texts: Iterator[np.ndarray], chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Characters and tokens of each text's segments, which are runs of pieces of about ``chars`` characters."""
+        for group in _groups(texts):
+            ends, begin, slot, data = self._look_up(group)
+            # Every byte but those that continue a character begins one.
+            at = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[np.append(begin, len(data))]
+            total = np.concatenate(([0], np.cumsum(self.size[slot])))
+            for a, b in zip(ends[:-1], ends[1:], strict=True):
+                run = (at[a:b] - at[a]) // chars
+                cuts = np.append(a + np.flatnonzero(np.diff(run, prepend=-1)), b)
+                yield np.diff(at[cuts]), np.diff(total[cuts])
+
+    def _look_up(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where each text's pieces end, where pieces begin, their table slots, and all bytes."""
         data = np.concatenate(texts)
+        ends = np.cumsum([0, *map(len, texts)])
         if not len(data):
-            yield from (self.ids[:0] for _ in texts)
-            return
-        ends = np.cumsum([len(t) for t in texts])
+            none = np.empty(0, np.int64)
+            return np.zeros(len(texts) + 1, np.int64), none, none, data
         starts = _piece_starts(data)
-        for text, end in zip(texts, ends, strict=True):
+        for a, b in zip(ends[:-1], ends[1:], strict=True):
             # What the neighbouring text holds says nothing about the first bytes of this one.
-            starts[end - len(text) : min(end - len(text) + 3, end)] = False
-        starts[np.concatenate(([0], ends[:-1]))[[len(t) > 0 for t in texts]]] = True
+            starts[a : min(a + 3, b)] = False
+        starts[ends[:-1][np.diff(ends) > 0]] = True
         begin = np.flatnonzero(starts)
-        end = np.concatenate((begin[1:], [len(data)]))
+        end = np.append(begin[1:], len(data))
         forward, backward = Powers.upto(len(data) + 1)
         running = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_VALUE[data] * forward[: len(data)], dtype=np.uint64, out=running[1:])
         hashes = mix((running[end] - running[begin]) * backward[begin])
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         self._learn(keys, data, begin[first], end[first])
-        slot = np.searchsorted(self.keys, keys)[which]
-        size = self.size[slot]
-        total = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(self.begin[slot] - total[:-1], size) + np.arange(total[-1])]
-        edges = total[np.searchsorted(begin, np.concatenate(([0], ends)))]
-        for i in range(len(texts)):
-            yield ids[edges[i] : edges[i + 1]]
+        return np.searchsorted(begin, ends), begin, np.searchsorted(self.keys, keys)[which], data
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
         if len(self.keys) + len(keys) > MOST_PIECES:
