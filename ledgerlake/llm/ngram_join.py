@@ -163,6 +163,21 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+_SET = (("set_key", "key"), ("rep", "rep"), ("n", "n"))
+
+
+def _within_reach(met: DataFrame) -> DataFrame:
+    """The pairs that can be similar by their sizes and by how many prefix shingles they share (a row each)."""
+    return (
+        met.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
+        .groupBy("rep_a", "key_a", "n_a", "rep_b", "key_b", "n_b")
+        .agg(F.count(F.lit(1)).alias("met"))
+        # One of the two prefixes ends first; all further common shingles lie behind it.
+        .where("9 * (met + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1) >= 4 * (n_a + n_b)")
+        .select("rep_a", "key_a", "rep_b", "key_b")
+    )
+
+
 def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (rep_a, key_a, rep_b, key_b) whose sets are similar, as (rep_a, rep_b)."""
     pairs = pairs.checkpoint()
@@ -226,18 +241,13 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
 
     hubs = (
         shared.groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct("set_key", "rep")).alias("hub"))
+        .agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct("set_key", "rep", "n")).alias("hub"))
         .where(F.col("sets") > HUB_FROM)
-        .select("shingle", F.col("hub.set_key").alias("key_b"), F.col("hub.rep").alias("rep_b"))
+        .select("shingle", F.col("hub.set_key").alias("key_b"), F.col("hub.rep").alias("rep_b"), F.col("hub.n").alias("n_b"))
         .checkpoint()
     )
-    to_hub = (
-        shared.join(hubs, "shingle")
-        .where("set_key <> key_b")
-        .select(F.col("rep").alias("rep_a"), F.col("set_key").alias("key_a"), "rep_b", "key_b")
-        .distinct()
-    )
-    links = _linked(texts, to_hub)
+    to_hub = shared.select("shingle", *[F.col(c).alias(f"{t}_a") for c, t in _SET]).join(hubs, "shingle")
+    links = _linked(texts, _within_reach(to_hub.where("key_a <> key_b")))
     labels = connected_components(links, "rep_a", "rep_b")
 
     apart = (
@@ -248,20 +258,10 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     mixed = apart.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
     open_rows = apart.join(mixed.select("shingle").checkpoint(), "shingle", "left_semi").checkpoint()
     a, b = (
-        open_rows.select("shingle", *[F.col(c).alias(f"{t}_{s}") for c, t in
-                                      (("set_key", "key"), ("rep", "rep"), ("n", "n"), ("part", "part"))])
-        for s in ("a", "b")
-    )
-    pairs = (
-        a.join(b, "shingle")
-        .where("key_a < key_b AND part_a <> part_b AND 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
-        .groupBy("rep_a", "key_a", "n_a", "rep_b", "key_b", "n_b")
-        .agg(F.count(F.lit(1)).alias("met"))
-        # One of the two prefixes ends first; all further common shingles lie behind it.
-        .where("9 * (met + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1) >= 4 * (n_a + n_b)")
-        .select("rep_a", "key_a", "rep_b", "key_b")
+        open_rows.select("shingle", *[F.col(c).alias(f"{t}_{s}") for c, t in (*_SET, ("part", "part"))]) for s in ("a", "b")
     )
-    links = links.unionAll(_linked(texts, pairs))
+    pairs = a.join(b, "shingle").where("key_a < key_b AND part_a <> part_b")
+    links = links.unionAll(_linked(texts, _within_reach(pairs)))
     labels = connected_components(links, "rep_a", "rep_b")
 
     named = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
