@@ -12,8 +12,8 @@ uses three global orders and verifies only pairs that pass under all of them:
    set and so cost no further data.
 
 Equal sets are one class before any comparison. Where many different sets share a
-prefix shingle (a large group of near copies), each is first compared with one hub
-of the group. Only sets that are not yet connected are then compared with each
+prefix shingle (a large group of near copies), each is first compared with one other
+set for each shingle, which connects the group. Only sets that are not yet connected are then compared with each
 other, and only when the number of prefix shingles they share leaves 0.8 within
 reach. No link between components is lost, and no group emits all its pairs.
 
@@ -39,12 +39,13 @@ from ledgerlake.sources.tables import read_table
 
 #: At most so many frequent shingles are ranked by frequency. A shingle is
 #: frequent when it has at least this share of all shingle occurrences, so the
-#: list has a fixed size bound (16 MB) however large the corpus is.
-FREQUENT_SHINGLES = 1 << 20
+#: list has a fixed size bound (64 MB) however large the corpus is.
+FREQUENT_SHINGLES = 1 << 22
 #: Occurrences counted at once in a task.
 _BLOCK = 1 << 22
-#: A shingle shared by more sets than this compares them with a hub first.
-HUB_FROM = 16
+#: Sets that share a shingle with more others than this meet a few of them first.
+RING_FROM = 8
+_SIZES_FIT = "5 * least({0}, {1}) >= 4 * greatest({0}, {1})"
 #: Rows of one frequent shingle that are handled together.
 _SALTED_ROWS = 1024
 
@@ -163,17 +164,14 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-_SET = (("set_key", "key"), ("rep", "rep"), ("n", "n"))
-
-
-def _within_reach(met: DataFrame) -> DataFrame:
-    """The pairs that can be similar by their sizes and by how many prefix shingles they share (a row each)."""
+def _within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (key_a, key_b) that can be similar by their sizes and by the prefix shingles they share."""
+    a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "shared")]) for s in ("a", "b"))
     return (
-        met.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
-        .groupBy("rep_a", "key_a", "n_a", "rep_b", "key_b", "n_b")
-        .agg(F.count(F.lit(1)).alias("met"))
+        pairs.distinct().join(a, "key_a").join(b, "key_b")
         # One of the two prefixes ends first; all further common shingles lie behind it.
-        .where("9 * (met + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1) >= 4 * (n_a + n_b)")
+        .where("9 * (size(array_intersect(shared_a, shared_b)) + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1)"
+               " >= 4 * (n_a + n_b)")
         .select("rep_a", "key_a", "rep_b", "key_b")
     )
 
@@ -239,29 +237,40 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
         .checkpoint()
     )
 
-    hubs = (
-        shared.groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct("set_key", "rep", "n")).alias("hub"))
-        .where(F.col("sets") > HUB_FROM)
-        .select("shingle", F.col("hub.set_key").alias("key_b"), F.col("hub.rep").alias("rep_b"), F.col("hub.n").alias("n_b"))
-        .checkpoint()
+    sets = (
+        shared.groupBy(F.col("set_key").alias("key"), "rep", "n").agg(F.collect_list("shingle").alias("shared")).checkpoint()
     )
-    to_hub = shared.select("shingle", *[F.col(c).alias(f"{t}_a") for c, t in _SET]).join(hubs, "shingle")
-    links = _linked(texts, _within_reach(to_hub.where("key_a <> key_b")))
+
+    # Groups of a shingle are put in a ring, in an order of its own, and each set meets the next one. The many
+    # rings of a group of near copies connect it. Large rings are cut, so none must fit one task.
+    sizes = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > RING_FROM).checkpoint()
+    neighbours = (
+        shared.join(sizes, "shingle")
+        .selectExpr("shingle", "set_key AS key_a", "n AS n_a", "xxhash64(shingle, set_key) AS place",
+                    f"pmod(xxhash64(set_key, shingle), 1 + sets div {_SALTED_ROWS}) AS ring")
+        .selectExpr("key_a", "n_a", "lead(struct(key_a, n_a)) OVER (PARTITION BY shingle, ring ORDER BY place) AS next")
+        .where(f"next IS NOT NULL AND {_SIZES_FIT.format('n_a', 'next.n_a')}")
+        .selectExpr("least(key_a, next.key_a) AS key_a", "greatest(key_a, next.key_a) AS key_b")
+    )
+    links = _linked(texts, _within_reach(neighbours, sets))
     labels = connected_components(links, "rep_a", "rep_b")
 
     apart = (
         shared.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("shingle", "set_key", "rep", "n", F.coalesce("component", "rep").alias("part"))
+        .select("shingle", "set_key", "n", F.coalesce("component", "rep").alias("part"))
         .checkpoint()
     )
     mixed = apart.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
     open_rows = apart.join(mixed.select("shingle").checkpoint(), "shingle", "left_semi").checkpoint()
     a, b = (
-        open_rows.select("shingle", *[F.col(c).alias(f"{t}_{s}") for c, t in (*_SET, ("part", "part"))]) for s in ("a", "b")
+        open_rows.select("shingle", F.col("set_key").alias(f"key_{s}"), F.col("n").alias(f"n_{s}"), F.col("part").alias(f"part_{s}"))
+        for s in ("a", "b")
+    )
+    pairs = (
+        a.join(b, "shingle").where(f"key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')}")
+        .select("key_a", "key_b")
     )
-    pairs = a.join(b, "shingle").where("key_a < key_b AND part_a <> part_b")
-    links = links.unionAll(_linked(texts, _within_reach(pairs)))
+    links = links.unionAll(_linked(texts, _within_reach(pairs, sets)))
     labels = connected_components(links, "rep_a", "rep_b")
 
     named = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
