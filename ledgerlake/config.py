@@ -14,6 +14,7 @@ the shared storage its operators configured:
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -51,7 +52,10 @@ def lake_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     Each input folder gets its own lake, so runs over different inputs never
     overwrite each other's tables.
     """
-    tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", source_dir.rstrip("/").split("/")[-1]) or "default"
+    source = source_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]+", "_", source.split("/")[-1]) or "default"
+    # Folders in different places may share their last name.
+    tag = f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
     return "/".join([lake_root(spark), tag, *parts])
 
 

@@ -80,9 +80,14 @@ def typed_projection(contract: Contract, *, keep: tuple[str, ...] = ()) -> list[
 
 
 def money(c: Column) -> Column:
-    """A measure as decimal(18,2), rounded half-up; NaN, infinities and overflow become NULL.
+    """A measure as decimal(18,2), rounded half-up; NaN, infinities and overflow become NULL."""
+    return c.try_cast("decimal(18,2)")
+
 
-    Sums of money are taken in decimal so totals do not depend on the order
-    partitions are combined in; ``sum`` of decimal(18,2) is decimal(28,2).
+def money_total(c: Column) -> Column:
+    """The sum of a measure as decimal(28,2); NaN and infinities are left out.
+
+    Each value is taken in decimal, so totals do not depend on the order partitions
+    are combined in, and with room for 26 digits before the point.
     """
-    return c.try_cast("decimal(18,2)")
+    return F.sum(c.try_cast("decimal(28,2)")).try_cast("decimal(28,2)")

@@ -90,11 +90,16 @@ def repeated_reports(decoded: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(column: str) -> Column:
+    """A timestamp cut to its hour in UTC, whatever the session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(column) / 3600) * 3600)
+
+
 def hourly_uploads(decoded: DataFrame) -> DataFrame:
     """Per hour of upload and entity folder: records and distinct keys."""
     return (
         decoded.where(F.col("event_time").isNotNull())
-        .groupBy(F.date_trunc("hour", "event_time").alias("hour"), folder_of(F.col("key")).alias("folder"))
+        .groupBy(utc_hour("event_time").alias("hour"), folder_of(F.col("key")).alias("folder"))
         .agg(F.count(F.lit(1)).alias("uploads"), F.count_distinct("key").alias("distinct_keys"))
     )
 

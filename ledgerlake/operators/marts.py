@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.contracts import Contract
-from ledgerlake.functions.casting import money
+from ledgerlake.functions.casting import money_total
 from ledgerlake.functions.text import lower_trim, trim_spaces, upper_trim
 from ledgerlake.operators.classify import sized_broadcast
 from ledgerlake.operators.profiling import approx_distinct
@@ -61,7 +61,7 @@ def calendar(fact: DataFrame) -> DataFrame:
 
 def money_sum(c: Column | str, alias: str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(money(col)).alias(alias)
+    return money_total(col).alias(alias)
 
 
 def unique_lookup(dim: DataFrame, key: str, value: str) -> DataFrame:

@@ -83,7 +83,9 @@ def approx_profile(bronze: DataFrame, c: Contract, lg_k: int = 14) -> DataFrame:
     aggs: list[Column] = [F.count(F.lit(1)).alias("_total")]
     for name in c.names:
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"{name}__null_rows"))
-        aggs.append(approx_distinct(name, lg_k).alias(f"{name}__approx_distinct"))
+        # The sketch passes over empty strings, so it takes hashes.
+        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        aggs.append(approx_distinct(value, lg_k).alias(f"{name}__approx_distinct"))
     stacked = _stack(bronze.agg(*aggs), c.entity, c.names, ["null_rows", "approx_distinct"], "_total AS total_rows")
     return stacked.select("entity", "column_name", "total_rows", "null_rows", "approx_distinct")
 

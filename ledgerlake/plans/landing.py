@@ -117,7 +117,7 @@ def schema_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     path = lake.table("quarantine_schema")
     write_run_partitions(bad, path, ("run_id",))
-    stored = read_back(spark, path).where(F.col("run_id") == run.run_id)
+    stored = read_or_empty(spark, path, bad.schema).where(F.col("run_id") == run.run_id)
     # The run's schema-quarantine count per entity goes to its own audit table.
     counts = stored.join(recs.select("path", "entity").distinct(), "path").groupBy("entity").agg(
         F.count(F.lit(1)).alias("schema_count")).withColumn("run_id", F.lit(run.run_id))

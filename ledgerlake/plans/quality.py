@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.contracts import ENTITIES, LINEAGE_COLUMNS, contract
 from ledgerlake.operators import integrity, profiling
-from ledgerlake.functions.casting import money
+from ledgerlake.functions.casting import money_total
 from ledgerlake.operators.classify import REASON, REPEATED, REQUIRED_FAILED, audit_aggregates, typed
 from ledgerlake.operators.marts import gold_projection
 from ledgerlake.plans.validation import _sql_cast, classified_frame, classified_sql, silver_frame, silver_sql
@@ -169,7 +169,7 @@ def amount_price_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 def _measure_sum(measure: str | None):
     if measure is None:
         return F.lit(None).cast("decimal(28,2)")
-    return F.sum(money(F.col(measure)))
+    return money_total(F.col(measure))
 
 
 def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

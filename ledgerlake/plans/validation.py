@@ -32,6 +32,7 @@ from ledgerlake.contracts import (
     Contract,
     contract,
 )
+from ledgerlake.functions.casting import typed_projection
 from ledgerlake.functions.text import new_run_id
 from ledgerlake.operators.classify import (
     AUDIT_COUNTS,
@@ -44,7 +45,7 @@ from ledgerlake.operators.classify import (
     quarantined_rows,
     silver_rows,
 )
-from ledgerlake.sources.sinks import read_back, write_audit, write_quarantine, write_snapshot
+from ledgerlake.sources.sinks import read_back, read_or_empty, write_audit, write_quarantine, write_snapshot
 from ledgerlake.sources.tables import read_bronze
 
 
@@ -232,8 +233,13 @@ def quarantine_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = layout(spark, base_dir)
     run = Run.start()
     validate_frame(read_bronze(spark, base_dir, "transaction"), c, lake, run)
+    # Without a bad row nothing is stored, so the columns are stated.
+    stored = read_bronze(spark, base_dir, "transaction").select(
+        *typed_projection(c, keep=LINEAGE_COLUMNS), F.lit("").alias(REASON),
+        F.lit(run.started).cast("timestamp").alias("quarantine_timestamp"), F.lit("").alias("run_id"),
+    ).schema
     return (
-        read_back(spark, lake.quarantine("transaction"))
+        read_or_empty(spark, lake.quarantine("transaction"), stored)
         .where(F.col("run_id") == run.run_id)
         .select(*c.names, REASON, "quarantine_timestamp", "run_id")
     )

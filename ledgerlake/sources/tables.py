@@ -40,6 +40,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType, **options: int) -> DataFrame:
+    """A table as a stream of its files, be it one file or a folder of part files."""
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schema).options(**options)
+    # A file stream starts at a folder, so a table of one file is picked from the folder above.
+    if all(f.rstrip("/").endswith(f"/{name}.parquet") for f in spark.read.schema(schema).parquet(path).inputFiles()[:1]):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
+
+
 def bronze_schema(c: Contract) -> T.StructType:
     fields = [T.StructField(n, T.StringType()) for n in c.names]
     fields.append(T.StructField("source_file", T.StringType()))

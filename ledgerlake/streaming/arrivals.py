@@ -36,7 +36,7 @@ from ledgerlake.operators.classify import AUDIT_COUNTS
 from ledgerlake.plans.landing import accepted_bronze_rows, read_loaded, write_loaded
 from ledgerlake.plans.validation import LakeLayout, Run, layout, validate_frame
 from ledgerlake.sources.sinks import read_back, write_run_partitions
-from ledgerlake.sources.tables import LANDING_SCHEMA, read_bronze
+from ledgerlake.sources.tables import LANDING_SCHEMA, read_bronze, stream_table
 
 LOADED_SCHEMA = T.StructType(
     [
@@ -50,13 +50,8 @@ LOADED_SCHEMA = T.StructType(
 
 
 def landing_stream(spark: SparkSession, base_dir: str, table: str = "landing_files") -> DataFrame:
-    """The landing listing as a file-source stream over one table file of ``base_dir``."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(base_dir)
-    )
+    """The landing listing as a file-source stream over a table of ``base_dir``."""
+    return stream_table(spark, base_dir, table, LANDING_SCHEMA, maxFilesPerTrigger=1)
 
 
 class ArrivalRefresh:

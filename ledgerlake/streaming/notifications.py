@@ -15,15 +15,11 @@ from ledgerlake.operators import events as ev
 from ledgerlake.plans.landing import gate_landing, gate_reported
 from ledgerlake.plans.validation import LakeLayout, layout
 from ledgerlake.sources.sinks import read_back, write_run_partitions
-from ledgerlake.sources.tables import EVENTS_SCHEMA, read_landing
+from ledgerlake.sources.tables import EVENTS_SCHEMA, read_landing, stream_table
 
 
 def notification_stream(spark: SparkSession, base_dir: str, table: str = "arrival_events") -> DataFrame:
-    return (
-        spark.readStream.schema(EVENTS_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(base_dir)
-    )
+    return stream_table(spark, base_dir, table, EVENTS_SCHEMA)
 
 
 def run_event_stream_gate(spark: SparkSession, source: DataFrame, verdicts: DataFrame, lake: LakeLayout) -> DataFrame:
@@ -56,7 +52,7 @@ def run_hourly_uploads(spark: SparkSession, source: DataFrame, lake: LakeLayout)
     """
     decoded = ev.decode_notifications(source).where(F.col("event_time").isNotNull())
     counts = decoded.groupBy(
-        F.date_trunc("hour", "event_time").alias("hour"), ev.folder_of(F.col("key")).alias("folder"), "key"
+        ev.utc_hour("event_time").alias("hour"), ev.folder_of(F.col("key")).alias("folder"), "key"
     ).agg(F.count(F.lit(1)).alias("uploads"))
     table = lake.table("hourly_key_counts")
 
