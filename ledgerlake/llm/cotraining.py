@@ -148,6 +148,20 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _common_words(documents: list[np.ndarray]) -> list[np.ndarray]:
+    """Each document's words without those too rare for any model, which are most and would fill the memory."""
+    if not documents:
+        return documents
+    words = np.concatenate(documents)
+    words.sort()
+    starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
+    known = words[starts[np.diff(np.append(starts, len(words))) >= LEAST_DOCUMENTS]]
+    del words
+    if not len(known):
+        return [d[:0].copy() for d in documents]
+    return [d[known[np.minimum(np.searchsorted(known, d), len(known) - 1)] == d] for d in documents]
+
+
 def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED,
                       most_unlabelled: int = MOST_UNLABELLED, rounds: int = ROUNDS) -> QualityModel:
     """Fit the views on bounded samples of ``documents`` (doc_id, text, lang, source) and ``labels``.
@@ -169,7 +183,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: in
         .mapInArrow(_examples, "quality int, toxic int, words binary, layout binary, declared binary")
         .toPandas()
     )
-    words = [np.frombuffer(x, np.uint64) for x in rows["words"]]
+    words = _common_words([np.frombuffer(x, np.uint64) for x in rows.pop("words")])
     layout = np.array([np.frombuffer(x) for x in rows["layout"]]).reshape(len(rows), -1)
     edges = np.quantile(layout, np.linspace(0, 1, _BINS + 1)[1:-1], axis=0).T if len(rows) else np.empty((8, 0))
     pages = [page_features(edges, m, np.frombuffer(d, np.uint64)) for m, d in zip(layout, rows["declared"], strict=True)]
