@@ -9,8 +9,9 @@ labels calibrate each view and weigh their log-odds into one score. Whether a te
 toxic shows in its words alone, so a text model of its own decides that.
 
 Models are fitted on at most ``most_labelled`` labelled and ``most_unlabelled`` other
-documents, taken by the hash of their id, and sent to all tasks; every document is scored,
-whole, where it lies, without a shuffle.
+documents, taken by the hash of their id. Spark counts their words and picks those that tell
+good or toxic documents apart; only these reach the fit. The models are sent to all tasks, and
+every document is scored, whole, where it lies, without a shuffle.
 
 A document is kept when its quality and its chance of not being toxic are each at least one
 half. NULL texts are empty, NULL languages and sources are values of their own. Without labels
@@ -68,7 +69,9 @@ class Logistic:
         if len(good) == 0 or good.min() == good.max():
             return cls(bias=float(np.log(share / (1 - share))) if len(good) else 30.0)
         row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        keys, column, seen = np.unique(np.concatenate(documents), return_inverse=True, return_counts=True)
+        features = np.concatenate(documents)
+        keys, seen = np.unique(features, return_counts=True)
+        column = np.searchsorted(keys, features)
         with_good = np.bincount(column, weights=good[row], minlength=len(keys))
         # Keep the words whose documents differ most from the average, in standard errors.
         differs = np.abs(with_good - share * seen) / np.sqrt(seen * share * (1 - share))
@@ -143,23 +146,59 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = list(_documents(batch, 0, 1, 2))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(3), batch.column(4), *[pa.array([x[i].tobytes() for x in found], pa.binary()) for i in range(3)]],
-            names=["quality", "toxic", "words", "layout", "declared"],
+            [*batch.columns[3:], *[pa.array([x[i].tobytes() for x in found], pa.binary()) for i in range(3)]],
+            names=["quality", "toxic", "held", "words", "layout", "declared"],
         )
 
 
-def _common_words(documents: list[np.ndarray]) -> list[np.ndarray]:
-    """Each document's words without those too rare for any model, which are most and would fill the memory."""
-    if not documents:
-        return documents
-    words = np.concatenate(documents)
-    words.sort()
-    starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
-    known = words[starts[np.diff(np.append(starts, len(words))) >= LEAST_DOCUMENTS]]
-    del words
-    if not len(known):
-        return [d[:0].copy() for d in documents]
-    return [d[known[np.minimum(np.searchsorted(known, d), len(known) - 1)] == d] for d in documents]
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of a batch hold each word, and how many of these are good or toxic."""
+    for batch in batches:
+        documents = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(0)]
+        if not documents:
+            continue
+        row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+        keys, column = np.unique(np.concatenate(documents), return_inverse=True)
+        marks = [np.ones(len(documents)), *(batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))]
+        sums = [np.bincount(column, weights=m[row], minlength=len(keys)).astype(np.int64) for m in marks]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), *sums)],
+                                         names=["word", "seen", "quality", "toxic"])
+
+
+def _telling_words(examples: DataFrame) -> np.ndarray:
+    """Words that set good or toxic documents apart from the average, at most ``MOST_WORDS`` for each."""
+    taught = examples.where("quality IS NOT NULL AND NOT held")
+    counts = (
+        taught.select("words", "quality", "toxic")
+        .mapInArrow(_word_counts, "word long, seen long, quality long, toxic long")
+        .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("seen", "quality", "toxic")])
+        .where(F.col("seen") >= LEAST_DOCUMENTS)
+        .checkpoint()
+    )
+    shares = taught.agg(F.avg("quality").alias("quality"), F.avg("toxic").alias("toxic")).first()
+    found = [np.empty(0, np.int64)]
+    for label in ("quality", "toxic"):
+        share = shares[label]
+        if share is None or not 0 < share < 1:
+            continue
+        # In standard errors.
+        differs = F.abs(F.col(label) - share * F.col("seen")) / F.sqrt(F.col("seen") * share * (1 - share))
+        chosen = counts.select("word", differs.alias("differs")).where("differs > 2")
+        chosen = chosen.orderBy(F.desc("differs"), "word").limit(MOST_WORDS).select("word")
+        found.append(np.array([r[0] for r in chosen.collect()], np.int64))
+    return np.unique(np.concatenate(found).view(np.uint64))
+
+
+def _only(words) -> Callable:
+    """Leave of each example's words only those in the broadcast ``words``."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = (np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("words"))
+            kept = [np.intersect1d(d, words.value, assume_unique=True).tobytes() for d in documents]
+            yield batch.set_column(batch.schema.get_field_index("words"), "words", pa.array(kept, pa.binary()))
+
+    return narrow
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED,
@@ -177,19 +216,24 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: in
     chosen = known.orderBy(by_hash, "doc_id").limit(most_labelled).unionByName(
         others.orderBy(by_hash, "doc_id").limit(most_unlabelled).withColumns({"quality": none, "toxic": none})
     ).checkpoint()
-    rows = (
+    # One labelled document in five is held out of the fits.
+    held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0
+    examples = (
         documents.join(F.broadcast(chosen), "doc_id")
-        .select("text", "lang", "source", F.col("quality").cast("int"), F.col("toxic").cast("int"))
-        .mapInArrow(_examples, "quality int, toxic int, words binary, layout binary, declared binary")
-        .toPandas()
+        .select("text", "lang", "source", F.col("quality").cast("int"), F.col("toxic").cast("int"), held.alias("held"))
+        .mapInArrow(_examples, "quality int, toxic int, held boolean, words binary, layout binary, declared binary")
+        .checkpoint()
     )
-    words = _common_words([np.frombuffer(x, np.uint64) for x in rows.pop("words")])
+    telling = documents.sparkSession.sparkContext.broadcast(_telling_words(examples))
+    rows = examples.mapInArrow(_only(telling), examples.schema).toArrow().to_pandas()
+    words = [np.frombuffer(x, np.uint64) for x in rows.pop("words")]
     layout = np.array([np.frombuffer(x) for x in rows["layout"]]).reshape(len(rows), -1)
     edges = np.quantile(layout, np.linspace(0, 1, _BINS + 1)[1:-1], axis=0).T if len(rows) else np.empty((8, 0))
     pages = [page_features(edges, m, np.frombuffer(d, np.uint64)) for m, d in zip(layout, rows["declared"], strict=True)]
     labelled = np.flatnonzero(rows["quality"].notna())
     unlabelled = np.flatnonzero(rows["quality"].isna())
-    held, taught = labelled[::5], np.delete(labelled, np.s_[::5])
+    held = labelled[rows["held"].to_numpy(bool)[labelled]]
+    taught = np.setdiff1d(labelled, held)
     quality, toxic = (rows[c].fillna(0).to_numpy(float) for c in ("quality", "toxic"))
 
     views, extra = [words, pages], [{}, {}]
