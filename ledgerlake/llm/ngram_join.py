@@ -14,8 +14,11 @@ uses three global orders and verifies only pairs that pass under all of them:
 Equal sets are one class before any comparison. Where many different sets share a
 prefix shingle (a large group of near copies), each is first compared with one other
 set for each shingle, which connects the group. Only sets that are not yet connected are then compared with each
-other, and only when the number of prefix shingles they share leaves 0.8 within
-reach. No link between components is lost, and no group emits all its pairs.
+other, and only when 0.8 is within reach by two bounds: the number of prefix shingles
+they share, and their parity sketches. A sketch has a bit for each residue of the
+hashes, set when an odd number of shingles fall there, so two sets differ in at least as
+many shingles as their sketches differ in bits. Neither bound ever drops a link between
+components.
 
 Rows whose id is NULL get their ``n_shingles`` but no component. Rows that repeat
 an id count as one document with several texts: each keeps its row, and what one
@@ -46,6 +49,12 @@ _BLOCK = 1 << 22
 #: Sets that share a shingle with more others than this meet a few of them first.
 RING_FROM = 8
 _SIZES_FIT = "5 * least({0}, {1}) >= 4 * greatest({0}, {1})"
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 8
+#: Sets of sizes n_a and n_b with similarity 0.8 differ in at most a ninth of n_a + n_b shingles.
+_SKETCHES_FIT = "9 * ({}) <= n_a + n_b".format(
+    " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_WORDS))
+)
 #: Rows of one frequent shingle that are handled together.
 _SALTED_ROWS = 1024
 
@@ -59,6 +68,12 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles), keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set, as signed 64-bit words."""
+    odd = np.bincount((shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document with its set, and one per shingle that is frequent in a block."""
     seen: set[int] = set()
@@ -71,12 +86,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _scanned(shingle=values[keep].view(np.int64), count=counts[keep])
 
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, sketches = [], [], []
         for text in text_bytes(batch.column(1)):
             shingles = shingle_set(text)
             key = _set_key(shingles)
             sizes.append(len(shingles))
             keys.append(key)
+            sketches.append(_sketch(shingles))
             if key not in seen and len(shingles):
                 seen.add(key)
                 block.append(shingles)
@@ -84,16 +100,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if held >= _BLOCK:
                     yield frequent()
                     block, held = [], 0
-        yield _scanned(doc_id=batch.column(0), set_key=keys, count=sizes)
+        yield _scanned(doc_id=batch.column(0), set_key=keys, count=sizes, sketch=sketches)
     if block:
         yield frequent()
 
 
 def _scanned(**columns) -> pa.RecordBatch:
     rows = len(columns["count"])
-    names = ("doc_id", "set_key", "shingle", "count")
+    types = dict.fromkeys(("doc_id", "set_key", "shingle", "count"), pa.int64()) | {"sketch": pa.list_(pa.int64())}
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[n], pa.int64()) if n in columns else pa.nulls(rows, pa.int64()) for n in names], names=names
+        [pa.array(columns[n], t) if n in columns else pa.nulls(rows, t) for n, t in types.items()], names=list(types)
     )
 
 
@@ -166,9 +182,10 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (key_a, key_b) that can be similar by their sizes and by the prefix shingles they share."""
-    a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "shared")]) for s in ("a", "b"))
+    a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "sketch", "shared")]) for s in ("a", "b"))
     return (
         pairs.distinct().join(a, "key_a").join(b, "key_b")
+        .where(_SKETCHES_FIT)
         # One of the two prefixes ends first; all further common shingles lie behind it.
         .where("9 * (size(array_intersect(shared_a, shared_b)) + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1)"
                " >= 4 * (n_a + n_b)")
@@ -201,11 +218,11 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    scanned = texts.mapInArrow(_scan, "doc_id long, set_key long, shingle long, count long").checkpoint()
-    base = scanned.where("set_key IS NOT NULL").select("doc_id", "set_key", F.col("count").alias("n_shingles"))
+    scanned = texts.mapInArrow(_scan, "doc_id long, set_key long, shingle long, count long, sketch array<long>").checkpoint()
+    base = scanned.where("set_key IS NOT NULL").select("doc_id", "set_key", F.col("count").alias("n_shingles"), "sketch")
     classes = (
         base.where("n_shingles > 0")
-        .groupBy("set_key", "n_shingles")
+        .groupBy("set_key", "n_shingles", "sketch")
         .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n_copies"))
         .checkpoint()
     )
@@ -238,7 +255,10 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     )
 
     sets = (
-        shared.groupBy(F.col("set_key").alias("key"), "rep", "n").agg(F.collect_list("shingle").alias("shared")).checkpoint()
+        shared.groupBy("set_key").agg(F.collect_list("shingle").alias("shared"))
+        .join(classes, "set_key")
+        .select(F.col("set_key").alias("key"), "rep", F.col("n_shingles").alias("n"), "sketch", "shared")
+        .checkpoint()
     )
 
     # Groups of a shingle are put in a ring, in an order of its own, and each set meets the next one. The many
@@ -261,15 +281,19 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
         .checkpoint()
     )
     mixed = apart.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
-    open_rows = apart.join(mixed.select("shingle").checkpoint(), "shingle", "left_semi").checkpoint()
+    open_rows = (
+        apart.join(mixed.select("shingle").checkpoint(), "shingle", "left_semi")
+        .join(classes.select("set_key", "sketch"), "set_key")
+        .checkpoint()
+    )
     a, b = (
-        open_rows.select("shingle", F.col("set_key").alias(f"key_{s}"), F.col("n").alias(f"n_{s}"), F.col("part").alias(f"part_{s}"))
+        open_rows.select("shingle", *[F.col(c).alias(f"{d}_{s}") for c, d in
+                                      (("set_key", "key"), ("n", "n"), ("part", "part"), ("sketch", "sketch"))])
         for s in ("a", "b")
     )
-    pairs = (
-        a.join(b, "shingle").where(f"key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')}")
-        .select("key_a", "key_b")
-    )
+    # All in one condition, so that the join itself makes only the pairs that pass.
+    near = f"a.shingle = b.shingle AND key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')} AND {_SKETCHES_FIT}"
+    pairs = a.alias("a").join(b.alias("b"), F.expr(near)).select("key_a", "key_b")
     links = links.unionAll(_linked(texts, _within_reach(pairs, sets)))
     labels = connected_components(links, "rep_a", "rep_b")
 
