@@ -3,6 +3,7 @@
 A body holds ``{"Records": [{"eventTime", "eventName", "s3": {"bucket":
 {"name"}, "object": {"key", "size"}}}]}``. Bodies that are not JSON or have
 no ``Records`` array give no rows (test notifications, truncated deliveries).
+Each element is parsed by itself, so one that is no object costs only itself.
 Keys are URL-encoded with ``+`` for a space; a key with malformed escapes is
 kept as it was.
 """
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import url_decode_plus
 
-NOTIFICATION_SCHEMA = (
-    "Records ARRAY<STRUCT<eventTime: STRING, eventName: STRING, "
-    "s3: STRUCT<bucket: STRUCT<name: STRING>, object: STRUCT<key: STRING, size: BIGINT>>>>"
+RECORD_SCHEMA = (
+    "eventTime STRING, eventName STRING, "
+    "s3 STRUCT<bucket: STRUCT<name: STRING>, object: STRUCT<key: STRING, size: BIGINT>>"
 )
 LANDING_PREFIX = "landing/"
 
@@ -25,11 +26,11 @@ def decode_notifications(events: DataFrame, prefix: str = LANDING_PREFIX) -> Dat
     """event_seq, record_no, bucket, key, event_time, plus received_at and body."""
     parsed = events.select(
         "event_seq", "received_at", "body",
-        F.from_json("body", NOTIFICATION_SCHEMA, {"mode": "PERMISSIVE"}).alias("_n"),
+        F.from_json("body", "Records ARRAY<STRING>", {"mode": "PERMISSIVE"}).alias("_n"),
     )
     exploded = parsed.select(
-        "event_seq", "received_at", "body", F.posexplode("_n.Records").alias("_pos", "_r")
-    )
+        "event_seq", "received_at", "body", F.posexplode("_n.Records").alias("_pos", "_text")
+    ).withColumn("_r", F.from_json("_text", RECORD_SCHEMA, {"mode": "PERMISSIVE"}))
     out = exploded.select(
         "event_seq",
         (F.col("_pos") + 1).cast("int").alias("record_no"),

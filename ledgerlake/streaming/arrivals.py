@@ -18,7 +18,8 @@ Guarantees:
   replaces its own rows;
 * entities that never receive a file are validated once from their
   existing Bronze, so the final audit covers all entities and equals one
-  batch run over the same inputs.
+  batch run over the same inputs;
+* Gold is rebuilt from Silver once all waiting files are in.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 from ledgerlake.contracts import ENTITIES
 from ledgerlake.operators import gate
 from ledgerlake.operators.classify import AUDIT_COUNTS
+from ledgerlake.plans.gold import build_gold
 from ledgerlake.plans.landing import accepted_bronze_rows, read_loaded, write_loaded
 from ledgerlake.plans.validation import LakeLayout, Run, layout, validate_frame
 from ledgerlake.sources.sinks import read_back, write_run_partitions
@@ -73,7 +75,8 @@ class ArrivalRefresh:
         loaded = read_loaded(self.spark, self.loaded_path(entity), entity)
         return read_bronze(self.spark, self.base_dir, entity).unionByName(loaded)
 
-    def _previous_loads(self) -> DataFrame | None:
+    def _previous_loads(self, batch_id: int) -> DataFrame | None:
+        """The newest load of each destination by other batches; a batch that runs again must not see its own."""
         try:
             stored = self.spark.read.schema(LOADED_SCHEMA).parquet(self.loaded_manifest)
             stored.limit(1).count()
@@ -81,7 +84,7 @@ class ArrivalRefresh:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
-        return stored.groupBy("destination").agg(
+        return stored.where(F.col("batch") != batch_id).groupBy("destination").agg(
             F.max(F.struct("loaded_at", "loaded_path")).alias("_prev")
         )
 
@@ -90,7 +93,7 @@ class ArrivalRefresh:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         routed = gate.routes(gate.verdicts(batch))
         winners = routed.where(F.col("valid") & F.col("kept"))
-        previous = self._previous_loads()
+        previous = self._previous_loads(batch_id)
         if previous is not None:
             # A file replaces an earlier load of its destination only when it is newer.
             winners = winners.join(previous, "destination", "left").where(
@@ -143,6 +146,7 @@ def run_arrival_refresh(spark: SparkSession, base_dir: str, source: DataFrame, l
     )
     query.awaitTermination()
     handler.validate_untouched()
+    build_gold(spark, lake)
     return handler.latest_audit()
 
 

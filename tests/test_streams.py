@@ -5,9 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerlake.contracts import ENTITIES
+from ledgerlake.contracts import ENTITIES, contract
 from ledgerlake.operators import events as ev
-from ledgerlake.operators.classify import AUDIT_COUNTS, audit_frame, classify
+from ledgerlake.operators import marts
+from ledgerlake.operators.classify import AUDIT_COUNTS, audit_frame, classify, silver_rows
 from ledgerlake.plans import landing, validation
 from ledgerlake.plans.validation import LakeLayout
 from ledgerlake.sources.tables import EVENTS_SCHEMA, LANDING_SCHEMA
@@ -37,6 +38,11 @@ def test_arrival_refresh_two_arrivals_equal_batch(spark, sf01, tmp_path, fresh_l
         row = audit_frame(classify(batch_bronze[c.entity], c), c).first()
         expected[c.entity] = tuple(row[k] for k in AUDIT_COUNTS)
     assert streamed == expected
+    facts = marts.gold_projection(silver_rows(classify(batch_bronze["transaction"], contract("transaction")),
+                                              contract("transaction")), contract("transaction"))
+    stored = spark.read.parquet(lake.gold("fact_transaction"))
+    assert sorted(r[0] for r in stored.select("transaction_id").collect()) == sorted(
+        r[0] for r in facts.select("transaction_id").collect())
 
     # A restart with no new files processes nothing and keeps the result.
     source = spark.readStream.schema(LANDING_SCHEMA).parquet(str(folder))
@@ -44,6 +50,17 @@ def test_arrival_refresh_two_arrivals_equal_batch(spark, sf01, tmp_path, fresh_l
     assert {r.entity: tuple(r[k] for k in AUDIT_COUNTS) for r in again.collect()} == expected
 
 
+def test_repeated_batch_loads_its_files_again(spark, sf001, tmp_path):
+    files = spark.read.schema(LANDING_SCHEMA).parquet(f"{sf001}/landing_files.parquet")
+    handler = arrivals.ArrivalRefresh(spark, sf001, LakeLayout(str(tmp_path / "lake")))
+    validated = []
+    for _ in range(2):
+        handler(files, 0)
+        validated.append(sorted(map(tuple, handler.latest_audit().collect())))
+    assert validated[0] and validated[0] == validated[1]
+    assert handler._previous_loads(0).count() == 0 < handler._previous_loads(1).count()
+
+
 def test_event_stream_gate_equals_batch_and_restart_adds_nothing(spark, sf01, fresh_lake, tmp_path):
     lake = LakeLayout(str(tmp_path / "lake"))
     verdicts = landing.gate_landing(landing.read_landing(spark, sf01))
@@ -73,7 +90,7 @@ def test_event_decode_rules(spark):
     bodies = [
         (1, '{"Records":[{"eventTime":"2025-01-02T03:04:05.000Z","s3":{"bucket":{"name":"b"},'
             '"object":{"key":"landing/customer/a+b%2Bc.csv","size":1}}},'
-            '{"eventTime":"bad","s3":{"bucket":{"name":"b"},"object":{"key":"other/x.csv"}}}]}'),
+            '5,"x",null,{"eventTime":"bad","s3":{"bucket":{"name":"b"},"object":{"key":"other/x.csv"}}}]}'),
         (2, '{"Event":"TestEvent"}'),
         (3, '{"Records":[{"eventTime":"2025-01-02T03:04:05Z","s3":{"object":{"key":"landing/x/%zz.csv"}}}'),
         (4, '{"Records":[{"eventTime":"nope","s3":{"bucket":{"name":"b"},"object":{"key":"landing/x/%zz.csv"}}}]}'),
