@@ -9,6 +9,10 @@ logarithm of their size, long chains included.
 Per-node minima are aggregates with map-side combine, and each is stored before
 it is joined back, so that adaptive execution can split the rows of a hub that
 many nodes link to. No component is ever gathered in one task.
+
+A round stores its tables in as many parts as their links need, not in one per
+shuffle partition. Each part costs several files in every shuffle that reads it,
+which would outweigh a small link table by far.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task of a round handles well.
+_LINKS_PER_TASK = 1 << 20
+
 
 def _stamp(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(
@@ -41,23 +48,26 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         .checkpoint()
     )
     stamp = _stamp(current)
+    parts = max(edges.sparkSession.sparkContext.defaultParallelism, stamp[0] // _LINKS_PER_TASK)
     while stamp[0]:
         both = current.unionAll(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).coalesce(parts).checkpoint()
         # Only greater neighbours move, so each link is read in one direction here.
         large = (
             current.select(F.col("v").alias("u"), F.col("u").alias("w"))
             .join(least, "u")
             .select(F.col("w").alias("u"), F.col("m").alias("v"))
             .distinct()
+            .coalesce(parts)
             .checkpoint()
         )
-        least = large.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m")).coalesce(parts).checkpoint()
         joined = large.join(least, "u")
         small = (
             joined.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionAll(least.select("u", F.col("m").alias("v")))
             .distinct()
+            .coalesce(parts)
             .checkpoint()
         )
         previous, stamp, current = stamp, _stamp(small), small
