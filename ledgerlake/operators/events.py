@@ -2,7 +2,8 @@
 
 A body holds ``{"Records": [{"eventTime", "eventName", "s3": {"bucket":
 {"name"}, "object": {"key", "size"}}}]}``. Bodies that are not JSON or have
-no ``Records`` array give no rows (test notifications, truncated deliveries).
+no ``Records`` array give no rows (test notifications, truncated deliveries,
+bodies with more text after the object).
 Each element is parsed by itself, so one that is no object costs only itself.
 Keys are URL-encoded with ``+`` for a space; a key with malformed escapes is
 kept as it was.
@@ -22,14 +23,22 @@ RECORD_SCHEMA = (
 LANDING_PREFIX = "landing/"
 
 
+def records_of(body: Column) -> Column:
+    """The elements of a body's ``Records`` as JSON texts; NULL unless the whole body is one JSON object.
+
+    The parser stops at the end of the first value. So the body is put in an array before an
+    end mark, which is only found in second place when nothing but the object came first.
+    """
+    marked = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"end":true}]')), "ARRAY<STRUCT<Records: ARRAY<STRING>, end: BOOLEAN>>"
+    )
+    return F.when((F.size(marked) == 2) & F.get(marked, 1)["end"], F.get(marked, 0)["Records"])
+
+
 def decode_notifications(events: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """event_seq, record_no, bucket, key, event_time, plus received_at and body."""
-    parsed = events.select(
-        "event_seq", "received_at", "body",
-        F.from_json("body", "Records ARRAY<STRING>", {"mode": "PERMISSIVE"}).alias("_n"),
-    )
-    exploded = parsed.select(
-        "event_seq", "received_at", "body", F.posexplode("_n.Records").alias("_pos", "_text")
+    exploded = events.select(
+        "event_seq", "received_at", "body", F.posexplode(records_of(F.col("body"))).alias("_pos", "_text")
     ).withColumn("_r", F.from_json("_text", RECORD_SCHEMA, {"mode": "PERMISSIVE"}))
     out = exploded.select(
         "event_seq",

@@ -37,28 +37,29 @@ def _publish(spark: SparkSession, df: DataFrame, lake: LakeLayout, table: str) -
     return read_back(spark, lake.gold(table))
 
 
-def _publish_entity(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
+def publish_entity(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
+    """Write an entity's Gold table and return it as stored."""
     return _publish(spark, gold_frame(spark, base_dir, entity), layout(spark, base_dir), contract(entity).gold_table)
 
 
 def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_entity(spark, base_dir, "customer")
+    return publish_entity(spark, base_dir, "customer")
 
 
 def fact_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_entity(spark, base_dir, "transaction")
+    return publish_entity(spark, base_dir, "transaction")
 
 
 def dim_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_entity(spark, base_dir, "account")
+    return publish_entity(spark, base_dir, "account")
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_entity(spark, base_dir, "product")
+    return publish_entity(spark, base_dir, "product")
 
 
 def dim_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _publish_entity(spark, base_dir, "portfolio")
+    return publish_entity(spark, base_dir, "portfolio")
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlake.contracts import ENTITIES, LINEAGE_COLUMNS, contract
 from ledgerlake.operators import integrity, profiling
 from ledgerlake.functions.casting import money_total
-from ledgerlake.operators.classify import REASON, REPEATED, REQUIRED_FAILED, audit_aggregates, typed
-from ledgerlake.operators.marts import gold_projection
+from ledgerlake.operators.classify import REASON, REPEATED, REQUIRED_FAILED, typed
+from ledgerlake.plans.gold import publish_entity
 from ledgerlake.plans.validation import _sql_cast, classified_frame, classified_sql, silver_frame, silver_sql
 from ledgerlake.plans.validation import rule_sql as _rule_sql
 from ledgerlake.sources.tables import read_bronze
@@ -70,25 +70,35 @@ def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union([profiling.approx_profile(read_bronze(spark, base_dir, c.entity), c) for c in ENTITIES])
 
 
+def _published_gold(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {c.entity: publish_entity(spark, base_dir, c.entity) for c in ENTITIES}
+
+
+def _one_row_per_entity(frames: list[DataFrame]) -> DataFrame:
+    """Put the figures that several one-row frames hold of an entity into one row."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return rows.groupBy("entity").agg(*[F.max(c).alias(c) for c in rows.columns if c != "entity"])
+
+
 def layer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows surviving each validation stage. Gold is a row-for-row projection of
-    Silver, so its count is taken from the Gold projection of the same plan."""
+    """Publish Gold, then count the rows of every stage and of the stored Gold tables."""
+    return count_layers(spark, base_dir, _published_gold(spark, base_dir))
+
+
+def count_layers(spark: SparkSession, base_dir: str, gold: dict[str, DataFrame]) -> DataFrame:
+    """Rows surviving each validation stage, beside the rows of the given Gold tables (by entity)."""
     frames = []
     for c in ENTITIES:
-        classified = classified_frame(spark, base_dir, c.entity)
+        entity = F.lit(c.entity).alias("entity")
         req_ok = ~F.col(REQUIRED_FAILED)
-        frames.append(
-            classified.agg(
-                F.count(F.lit(1)).alias("bronze_rows"),
-                F.count_if(req_ok).alias("passed_required"),
-                F.count_if(req_ok & ~F.col(REPEATED)).alias("passed_duplicate"),
-                F.count_if(F.col(REASON).isNull()).alias("silver_rows"),
-            ).select(
-                F.lit(c.entity).alias("entity"), "bronze_rows", "passed_required", "passed_duplicate",
-                "silver_rows", F.col("silver_rows").alias("gold_rows"),
-            )
+        counts = classified_frame(spark, base_dir, c.entity).agg(
+            F.count(F.lit(1)).alias("bronze_rows"),
+            F.count_if(req_ok).alias("passed_required"),
+            F.count_if(req_ok & ~F.col(REPEATED)).alias("passed_duplicate"),
+            F.count_if(F.col(REASON).isNull()).alias("silver_rows"),
         )
-    return _union(frames)
+        frames += [counts.select(entity, "*"), gold[c.entity].agg(F.count(F.lit(1)).alias("gold_rows")).select(entity, "*")]
+    return _one_row_per_entity(frames)
 
 
 def quarantine_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,43 +176,34 @@ def amount_price_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return integrity.amount_mismatches(silver_frame(spark, base_dir, "transaction"))
 
 
-def _measure_sum(measure: str | None):
-    if measure is None:
-        return F.lit(None).cast("decimal(28,2)")
-    return money_total(F.col(measure))
+def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish Gold, then reconcile Bronze, Silver and the stored Gold tables."""
+    return reconcile_layers(spark, base_dir, _published_gold(spark, base_dir))
 
 
-def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts balance across layers, and Silver and Gold measure sums agree."""
+def reconcile_layers(spark: SparkSession, base_dir: str, gold: dict[str, DataFrame]) -> DataFrame:
+    """Whether counts balance across layers, and whether the given Gold tables (by entity) sum up to Silver."""
     frames = []
     for c in ENTITIES:
-        classified = classified_frame(spark, base_dir, c.entity)
-        silver = classified.where(F.col(REASON).isNull())
-        gold = gold_projection(silver.select(*c.names), c)
-        counts = classified.agg(*audit_aggregates())
-        silver_sum = silver.agg(_measure_sum(c.measure).alias("silver_sum"))
-        gold_sum = gold.agg(_measure_sum(c.measure).alias("gold_sum"))
-        row = counts.select(
-            F.lit(c.entity).alias("entity"),
-            F.col("source_count").alias("bronze_rows"),
-            F.col("silver_count").alias("silver_rows"),
-            (F.col("null_count") + F.col("duplicate_count") + F.col("business_rule_count")).alias("quarantined_rows"),
+        entity = F.lit(c.entity).alias("entity")
+        in_silver = F.col(REASON).isNull()
+        measure = F.col(c.measure) if c.measure else F.lit(None).cast("double")
+        checked = classified_frame(spark, base_dir, c.entity).agg(
+            F.count(F.lit(1)).alias("bronze_rows"),
+            F.count_if(in_silver).alias("silver_rows"),
+            F.count_if(~in_silver).alias("quarantined_rows"),
+            money_total(F.when(in_silver, measure)).cast("decimal(28,2)").alias("silver_sum"),
         )
-        frames.append(
-            row.join(silver_sum.withColumn("entity", F.lit(c.entity)), "entity")
-            .join(gold_sum.withColumn("entity", F.lit(c.entity)), "entity")
-        )
-    out = _union(frames)
-    return out.select(
+        stored = gold[c.entity].agg(money_total(measure).cast("decimal(28,2)").alias("gold_sum"))
+        frames += [checked.select(entity, "*"), stored.select(entity, "*")]
+    return _one_row_per_entity(frames).select(
         "entity", "bronze_rows", "silver_rows", "quarantined_rows",
         (F.col("bronze_rows") == F.col("silver_rows") + F.col("quarantined_rows")).alias("balanced"),
-        F.col("silver_sum").cast("decimal(28,2)").alias("silver_sum"),
-        F.col("gold_sum").cast("decimal(28,2)").alias("gold_sum"),
+        "silver_sum", "gold_sum",
         F.col("silver_sum").eqNullSafe(F.col("gold_sum")).alias("sums_agree"),
     )
 
 
-
 # Cross-check SQL (DuckDB) for the quality reports, over the Bronze tables
 # registered as views under their names.
 
