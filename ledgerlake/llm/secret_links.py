@@ -5,10 +5,11 @@ Three kinds of secrets are clear by themselves: values assigned to a name such a
 (``hex``). Other parts are too common to report alone: opaque strings of letters and
 digits (``opaque``), account identifiers (``identifier``) and network addresses
 (``endpoint``). They are reported only where complementary parts co-occur within one
-scope of ``SCOPE`` characters: a secret next to an identifier or an endpoint.
+scope: a secret with at most ``SCOPE`` characters between it and an identifier or an
+endpoint, however long the parts themselves are.
 
-Weak parts become rows and meet in an interval join on the document and the scope
-block they begin in, so a part meets only its neighbours, at most a few per block.
+Weak parts become rows and meet in an interval join on the document and the blocks of
+``SCOPE`` characters that they cover, so a part meets only its neighbours.
 Everything runs as DataFrame expressions. Offsets are code points, ends exclusive.
 NULL texts are empty; every row is judged by itself, also when ids repeat or are NULL.
 Extra columns are ignored.
@@ -75,17 +76,17 @@ def _linked(found: DataFrame) -> DataFrame:
     parts = (
         found.withColumn("parts", F.concat("clear", "weak")).where(secret & place)
         .select("row", F.explode("parts").alias("p")).select("row", "p.*")
-        .withColumn("block", F.floor(F.col("start") / SCOPE))
     )
-    secrets = parts.where(F.col("rank").isin(secrets_in))
+    first, last = (F.floor(F.col(c) / SCOPE) for c in ("start", "end"))
+    secrets = parts.where(F.col("rank").isin(secrets_in)).withColumn("block", F.explode(F.sequence(first, last)))
     places = parts.where(F.col("rank").isin(places_in)).select(
         "row", F.col("start").alias("place_start"), F.col("rank").alias("place_rank"), F.col("end").alias("place_end"),
-        F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("block"),
     )
+    between = F.greatest("start", "place_start") - F.least("end", "place_end")
     met = secrets.join(places, ["row", "block"]).where(
-        # Parts of one string, such as a token inside an address, are no evidence for each other.
-        ((F.col("start") >= F.col("place_end")) | (F.col("place_start") >= F.col("end")))
-        & (F.abs(F.col("start") - F.col("place_start")) <= SCOPE)
+        # Parts of one string, such as a token inside an address, overlap and are no evidence for each other.
+        between.between(0, SCOPE)
     )
     both = met.select("row", F.explode(F.array(
         F.struct("start", "rank", "end"),

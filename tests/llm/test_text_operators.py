@@ -116,6 +116,15 @@ def test_weak_parts_need_each_other(spark):
     assert masked == {0: "é host [SECRET] then [SECRET]", 1: f"only {opaque}", 2: "token=short [SECRET]'", 3: None}
 
 
+def test_scope_is_the_gap_between_parts(spark):
+    # These credentials are made up.
+    opaque, address = "Zx9Kq2Lm7Pw4Rt8Vb3Nc6", "https://example.org/" + "path." * 60
+    texts = [f"{address} {opaque}", f"{opaque * 20} login: someone", f"{address}{' ' * 200}{opaque}", f"{address}{' ' * 201}{opaque}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [KINDS[s.rank] for s in r.secrets] for r in scan_secrets(docs).collect()}
+    assert found == {0: ["endpoint", "opaque"], 1: ["opaque", "identifier"], 2: ["endpoint", "opaque"], 3: []}
+
+
 def test_quality_model_on_held_out_documents(spark, tmp_path):
     good = [(i, f"fine words number {i} of calm prose and more", "en", "s") for i in range(0, 400, 2)]
     bad = [(i, "BUY!! NOW!! " * (3 + i % 5), "en", "s") for i in range(1, 400, 2)]
