@@ -33,7 +33,7 @@ CLEAR = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 WEAK = (
-    ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}", 0, 20),
     ("identifier", r"""(?i)\b(?:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?([\w.@-]+)""", 1, 3),
     ("endpoint", r"""\b(?:[a-z]{3,12}://[^\s"'<>]+|(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b(?::[0-9]+)?)""", 0, 7),
 )

@@ -125,6 +125,14 @@ def test_scope_is_the_gap_between_parts(spark):
     assert found == {0: ["endpoint", "opaque"], 1: ["opaque", "identifier"], 2: ["endpoint", "opaque"], 3: []}
 
 
+def test_opaque_strings_with_a_late_digit_or_letter(spark):
+    # These credentials are made up.
+    texts = [f"login: someone {'Qz' * 30}7", f"login: someone {'30+' * 20}Q", f"login: someone {'Qz' * 30}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(KINDS[s.rank], s.end) for s in r.secrets] for r in scan_secrets(docs).collect()}
+    assert found == {0: [("identifier", 14), ("opaque", 76)], 1: [("identifier", 14), ("opaque", 76)], 2: []}
+
+
 def test_quality_model_on_held_out_documents(spark, tmp_path):
     good = [(i, f"fine words number {i} of calm prose and more", "en", "s") for i in range(0, 400, 2)]
     bad = [(i, "BUY!! NOW!! " * (3 + i % 5), "en", "s") for i in range(1, 400, 2)]
