@@ -30,7 +30,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
-    copies = ngram_jaccard_join(docs).where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
+    copies = ngram_jaccard_join(docs, count_links=False).where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
     return docs.join(small_side(copies, 16), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -20,7 +20,10 @@ hashes, set when an odd number of shingles fall there, so two sets differ in at
 many shingles as their sketches differ in bits. Neither bound ever drops a link between
 components.
 
-Rows whose id is NULL get their ``n_shingles`` but no component. Rows that repeat
+Every link lies within a component, so links are counted there: all different sets of a
+component are compared, a pair of blocks at a time, and only counts leave a task.
+
+Rows whose id is NULL get their ``n_shingles`` but no component and no links. Rows that repeat
 an id count as one document with several texts: each keeps its row, and what one
 of them links to, all do. NULL, empty and blank texts have no shingles and link
 with nothing. Extra columns are ignored.
@@ -37,6 +40,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import broadcast_limit
 from ledgerlake.llm.shingles import mix, shingle_set, text_bytes
+from ledgerlake.llm.sizes import small_side
 from ledgerlake.operators.components import connected_components
 from ledgerlake.sources.tables import read_table
 
@@ -57,6 +61,10 @@ _SKETCHES_FIT = "9 * ({}) <= n_a + n_b".format(
 )
 #: Rows of one frequent shingle that are handled together.
 _SALTED_ROWS = 1024
+#: Sets and shingles of a component that are compared in one task with those of one other block.
+BLOCK_SETS, BLOCK_SHINGLES = 2_000, 1 << 21
+#: Shingles whose sets are compared at once.
+_COLUMNS = 2048
 
 
 def _prefix(n: int) -> int:
@@ -209,12 +217,88 @@ def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _common(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, first, column, seen = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    # Shingles of the same sets stand together, so that few sets take part at a time.
+    place = np.full(len(first), -1)
+    shared = np.flatnonzero(seen > 1)
+    place[shared[np.argsort(first[shared])]] = np.arange(len(shared))
+    column = place[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((left.stop - left.start, right.stop - right.start), np.float32)
+    for start in range(0, len(shared), _COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + _COLUMNS)))
+        used, at = np.unique(row[part], return_inverse=True)
+        has = np.zeros((len(used), min(_COLUMNS, len(shared) - start)), np.float32)
+        has[at, column[part] - start] = 1
+        a, b = ((used >= side.start) & (used < side.stop) for side in (left, right))
+        both[np.ix_(used[a] - left.start, used[b] - right.start)] += has[a] @ has[b].T
+    return both
+
+
+def _count_links(table: pa.Table) -> pa.Table:
+    """Documents with a similar, different set, for sets of small components or of two blocks of a large one."""
+    low, high = table["low"][0].as_py(), table["high"][0].as_py()
+    part, block, key, copies = (table[c].to_numpy() for c in ("part", "block", "set_key", "n_ids"))
+    order = np.lexsort((key, block, part))
+    # Tasks that read equal texts send the same set more than once.
+    order = order[np.concatenate(([True], np.diff(key[order]) != 0))]
+    part, block, key, copies = part[order], block[order], key[order], copies[order]
+    shingles = table["shingles"].combine_chunks()
+    links = np.zeros(len(key), np.int64)
+    starts = np.flatnonzero(np.concatenate(([True], np.diff(part) != 0)))
+    for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
+        sets = [np.frombuffer(shingles[i].as_buffer(), np.uint64) for i in order[start:end].tolist()]
+        size = np.array([len(s) for s in sets])
+        first = end - start if low == high else int((block[start:end] == low).sum())
+        left, right = slice(0, first), slice(0 if low == high else first, end - start)
+        both = _common(sets, left, right)
+        similar = 100 * both.astype(np.int64) >= 80 * (size[left, None] + size[None, right] - both.astype(np.int64))
+        if low == high:
+            np.fill_diagonal(similar, False)
+        else:
+            links[start + first : end] += copies[start : start + first] @ similar
+        links[start : start + first] += similar @ copies[start + right.start : end]
+    return pa.table({"set_key": key, "links": links})
+
+
+def _link_counts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``links`` of each set_key, from ``members`` (set_key, rep, n_shingles, n_ids, part) with the component of each set."""
+    sizes = (
+        members.groupBy("part").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("held")).where("sets > 1")
+        .selectExpr("part", "held", f"greatest(ceil(sets / {BLOCK_SETS}), ceil(held / {BLOCK_SHINGLES})) AS blocks")
+        .checkpoint()
+    )
+    held = sizes.where("blocks = 1").agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    # Small components share tasks.
+    groups = max(texts.sparkSession.sparkContext.defaultParallelism * 4, held // BLOCK_SHINGLES + 1)
+    wanted = members.join(sizes.drop("held"), "part").checkpoint()
+    ids = wanted.select(F.col("rep").alias("doc_id")).distinct().checkpoint()
+    sets = texts.join(small_side(ids, 16), "doc_id", "left_semi").select("text").mapInArrow(_sets, "set_key long, shingles binary")
+    return (
+        sets.join(small_side(wanted, 48), "set_key")
+        .selectExpr("set_key", "part", "n_ids", "shingles", "blocks", "pmod(xxhash64(set_key), blocks) AS block",
+                    "if(blocks > 1, part, NULL) AS alone", f"if(blocks > 1, 0, pmod(xxhash64(part), {groups})) AS bucket")
+        .select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("alone", "bucket", "low", "high", "part", "block", "set_key", "n_ids", "shingles")
+        .groupBy("alone", "bucket", "low", "high").applyInArrow(_count_links, "set_key long, links long")
+        .groupBy("set_key").agg(F.sum("links").alias("links"))
+    )
+
+
+def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       count_links: bool = True) -> DataFrame:
     """Link documents whose five-word shingle sets have a similarity of 0.8 or more.
 
     Returns one row per document: ``doc_id``, ``n_shingles`` (size of its set),
-    ``component_id`` (least id reachable by links, itself included) and
-    ``n_copies`` (documents with an equal set, itself included).
+    ``component_id`` (least id reachable by links, itself included),
+    ``n_copies`` (documents with an equal set, itself included) and, unless
+    ``count_links`` is false, ``n_links`` (other rows with an id whose set is
+    similar or equal).
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -223,7 +307,7 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     classes = (
         base.where("n_shingles > 0")
         .groupBy("set_key", "n_shingles", "sketch")
-        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n_copies"))
+        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n_copies"), F.count("doc_id").alias("n_ids"))
         .checkpoint()
     )
     total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
@@ -298,13 +382,20 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     labels = connected_components(links, "rep_a", "rep_b")
 
     named = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "set_key", "n_copies", F.coalesce("component", "rep").alias("component")
+        "set_key", "n_copies", F.coalesce("component", "rep").alias("component"), "rep", "n_shingles", "n_ids"
     ).checkpoint()
-    return base.join(named, "set_key", "left").select(
+    counted = []
+    if count_links:
+        members = named.where("rep IS NOT NULL").withColumnRenamed("component", "part").drop("n_copies")
+        named = named.join(_link_counts(texts, members), "set_key", "left").withColumn(
+            "n_links", F.col("n_ids") - 1 + F.coalesce("links", F.lit(0))).checkpoint()
+        counted = [F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")]
+    return base.join(named.drop("rep", "n_shingles", "n_ids"), "set_key", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
+        *counted,
     )
 
 

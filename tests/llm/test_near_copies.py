@@ -2,8 +2,10 @@
 
 import random
 
-from brute_shingles import components
+import pytest
+from brute_shingles import components, shingles
 
+from ledgerlake.llm import ngram_join
 from ledgerlake.llm.ngram_join import ngram_jaccard_join
 
 
@@ -32,6 +34,20 @@ def test_components_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts)
 
 
+@pytest.mark.parametrize("block", [2_000, 10])
+def test_links_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    texts = _texts()
+    texts |= {100: texts[10], 101: texts[10], 102: texts[70]}
+    rows = [*texts.items(), (None, texts[10]), (10, texts[11])]
+    found = ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets = [shingles(t) for i, t in rows if i is not None]
+    links = [sum(bool(s & t) and 100 * len(s & t) >= 80 * len(s | t) for t in sets) - bool(s) for s in sets]
+    assert sorted((r.doc_id, r.n_links) for r in found if r.doc_id is not None) == sorted(
+        (i, n) for (i, _), n in zip((r for r in rows if r[0] is not None), links, strict=True))
+    assert [r.n_links for r in found if r.doc_id is None] == [None]
+
+
 def test_no_documents_and_rows_without_id(spark):
     schema = "doc_id long, text string"
     assert ngram_jaccard_join(spark.createDataFrame([], schema)).count() == 0
