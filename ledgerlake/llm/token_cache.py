@@ -28,7 +28,7 @@ _VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 #: Byte-level vocabularies write each byte as a letter: printable ones as themselves, the others from 256 on.
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _OTHERS = [b for b in range(256) if b not in _PLAIN]
-_BYTE_LETTERS = {b: chr(b) for b in _PLAIN} | {b: chr(256 + i) for i, b in enumerate(_OTHERS)}
+BYTE_LETTERS = {b: chr(b) for b in _PLAIN} | {b: chr(256 + i) for i, b in enumerate(_OTHERS)}
 
 
 def _marked(*codes: int) -> np.ndarray:
@@ -86,7 +86,7 @@ class WordEncoder:
         def ids(text: str) -> list[int]:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-        self.space = "" if ids(" a") == ids("a") else _BYTE_LETTERS[32]
+        self.space = "" if ids(" a") == ids("a") else BYTE_LETTERS[32]
         self.lower_cases = ids("A") == ids("a")
         self._forget()
 
@@ -181,7 +181,7 @@ class WordEncoder:
                 continue
             word = word.lower() if self.lower_cases else word
             if not word.isascii():
-                word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
             word = self.space + word if piece[0] == " " else word
             out[i] = np.array([t.id for t in tokenize(word)], self.dtype)
         for i in range(0, len(rest), _JOINED):
