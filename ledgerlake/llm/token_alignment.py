@@ -28,7 +28,9 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,7 @@ MOST_PAIRS = 1 << 21
 #: Texts with more than one in so many of all documents as copies are broadcast.
 HOT_ONE_IN = 10_000
 #: Characters of pieces that a task remembers, and links it counts at once.
-_MOST_CHARS, _BLOCK = 4_000_000, 1 << 21
+_MOST_CHARS, _BLOCK = 1_500_000, 1 << 21
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = "text_key binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary"
@@ -71,45 +73,48 @@ class Aligner:
         joins = any("▁" in p.lstrip("▁") for p in pieces)
         self.cut = re.compile(r"(?!)" if joins else r"(?<=\S)(?= .)", re.DOTALL)
         self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
+        self.before = self.known
         self.held = 0
 
-    def piece(self, text: str) -> tuple[int, int, int, str, bytes] | None:
-        """Tokens of A and B, groups, the groups as text, and the linked pairs of a piece that begins with a space."""
-        raw = text.encode()
+    def learn(self, parts: set[str]) -> None:
+        """Align pieces, which begin with a space, and remember them."""
+        if self.held > _MOST_CHARS:
+            # Pieces that come again soon are taken over, the others are forgotten at the next turn.
+            self.before, self.known, self.held = self.known, {}, 0
+        self.held += sum(map(len, parts))
+        self.known.update((p, self.before[p]) for p in parts if p in self.before)
+        parts = [p for p in parts if p not in self.before]
         # B adds the first space by itself.
-        ids_a, ids_b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:], num_threads=1)
-        if b"".join(map(self.bytes_a.__getitem__, ids_a)) != raw or b"".join(map(self.bytes_b.__getitem__, ids_b)) != raw:
+        for part, ids_b in zip(parts, self.b.encode([p[1:] for p in parts], num_threads=1), strict=True):
+            self.known[part] = self.piece(part.encode(), self.a.encode(part, add_special_tokens=False).ids, ids_b)
+
+    def piece(self, raw: bytes, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, int, str, bytes] | None:
+        """Tokens of A and B, groups, the groups as text, and the linked pairs of a piece."""
+        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+        if b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
             return None
-        groups, pairs = [], []
+        ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
+        groups, pairs = [], array("q")
         i = j = first_i = first_j = 0
-        end_a, end_b = len(self.bytes_a[ids_a[0]]), len(self.bytes_b[ids_b[0]])
-        while True:
+        while i < len(ids_a):
             pairs.append(ids_a[i] * self.size_b + ids_b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, ids_a[first_i : i + 1]))}|{','.join(map(str, ids_b[first_j : j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(ids_a):
-                    return len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(pairs, np.int64).tobytes()
-                first_i, first_j = i, j
-                end_a, end_b = end_a + len(self.bytes_a[ids_a[i]]), end_b + len(self.bytes_b[ids_b[j]])
-            elif end_a < end_b:
+            if ends_a[i] < ends_b[j]:
                 i += 1
-                end_a += len(self.bytes_a[ids_a[i]])
-            else:
+            elif ends_a[i] > ends_b[j]:
                 j += 1
-                end_b += len(self.bytes_b[ids_b[j]])
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, ids_a[first_i:i]))}|{','.join(map(str, ids_b[first_j:j]))}")
+                first_i, first_j = i, j
+        return len(ids_a), len(ids_b), len(groups), ";".join(groups), pairs.tobytes()
 
     def align(self, text: str) -> tuple[int, int, int, int, str, bytes]:
         """The measures of a whole text and its linked pairs, in order; a pair is A's id times B's size plus B's id."""
-        found = []
-        for part in self.cut.split(" " + text) if text else ():
-            if part not in self.known:
-                if self.held > _MOST_CHARS:
-                    self.known.clear()
-                    self.held = 0
-                self.known[part] = self.piece(part)
-                self.held += len(part)
-            found.append(self.known[part])
+        parts = self.cut.split(" " + text) if text else []
+        new = {p for p in parts if p not in self.known}
+        if new:
+            self.learn(new)
+        found = [self.known[p] if p in self.known else self.before[p] for p in parts]
         if not found or None in found:
             return 0, 0, 0, 0, "", b""
         n_a, n_b, n_groups, groups, pairs = zip(*found, strict=True)
