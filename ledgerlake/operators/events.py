@@ -115,5 +115,6 @@ def hourly_uploads(decoded: DataFrame) -> DataFrame:
 
 
 def folder_of(key: Column) -> Column:
+    """The entity folder of an object; one that lies directly under the landing area has none."""
     parts = F.split(key, "/", -1)
-    return F.when(F.size(parts) >= 2, F.get(parts, 1))
+    return F.when(F.size(parts) >= 3, F.get(parts, 1))

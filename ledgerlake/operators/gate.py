@@ -108,30 +108,28 @@ def parsed_files(landing: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(landing: DataFrame) -> DataFrame:
-    """One verdict per landing file: path, entity, valid, errors, size, count, columns, missing.
+def judge(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One verdict per file: path, entity, valid, errors, size, count, columns, missing.
 
-    Also carries ``header`` (names in file order) and ``_records`` for callers
-    that go on to parse accepted files.
+    ``files`` has ``path``, ``size``, ``modified_at``, ``utf8`` and ``blank`` (is the text valid, is it
+    only white space), ``header`` and ``n_records`` (after the header). The header and the
+    columns named in ``carry`` are NULL where the checks stopped early.
     """
-    p = parsed_files(landing)
     path = F.col("path")
     entity = entity_of(path)
     bad_extension = ~F.lower(base_name(path)).endswith(".csv")
     bad_path = F.size(path_parts(path)) < 3
     unknown = ~F.coalesce(entity.isin(*[c.entity for c in ENTITIES]), F.lit(False))
     empty = F.col("size") == 0
-    bad_encoding = ~F.col("_utf8")
-    blank = F.col("_text").rlike(BLANK_PATTERN)
+    bad_encoding = ~F.col("utf8")
 
     reach_content = ~bad_path & ~unknown & ~empty
     reach_text = reach_content & ~bad_encoding
-    checked = reach_text & ~blank
+    checked = reach_text & ~F.col("blank")
 
     header = F.col("header")
-    expected = expected_columns(entity)
-    missing = F.array_sort(F.array_except(expected, header))
-    n_records = F.greatest(F.size("_records") - 1, F.lit(0))
+    missing = F.array_sort(F.array_except(expected_columns(entity), header))
+    n_records = F.col("n_records")
 
     errors = F.array_compact(
         F.array(
@@ -140,13 +138,13 @@ def verdicts(landing: DataFrame) -> DataFrame:
             F.when(~bad_path & unknown, F.lit("unknown_entity")),
             F.when(~bad_path & ~unknown & empty, F.lit("empty_file")),
             F.when(reach_content & bad_encoding, F.lit("bad_encoding")),
-            F.when(reach_text & blank, F.lit("blank_file")),
+            F.when(reach_text & F.col("blank"), F.lit("blank_file")),
             F.when(checked & (F.size(missing) > 0), F.lit("missing_columns")),
             F.when(checked & (F.size(header) != F.size(F.array_distinct(header))), F.lit("duplicate_columns")),
             F.when(checked & (n_records == 0), F.lit("no_records")),
         )
     )
-    return p.select(
+    return files.select(
         "path",
         entity.alias("entity"),
         (F.size(errors) == 0).alias("valid"),
@@ -158,10 +156,20 @@ def verdicts(landing: DataFrame) -> DataFrame:
         "size",
         "modified_at",
         F.when(checked, header).alias("header"),
-        F.when(checked, F.col("_records")).alias("_records"),
+        *[F.when(checked, F.col(c)).alias(c) for c in carry],
     )
 
 
+def verdicts(landing: DataFrame) -> DataFrame:
+    """Verdicts of landing files; also carries ``_records`` for callers that go on to parse accepted files."""
+    files = parsed_files(landing).withColumns({
+        "utf8": F.col("_utf8"),
+        "blank": F.col("_text").rlike(BLANK_PATTERN),
+        "n_records": F.greatest(F.size("_records") - 1, F.lit(0)),
+    })
+    return judge(files, carry=("_records",))
+
+
 VERDICT_COLUMNS = ("path", "entity", "valid", "errors", "file_size", "record_count", "columns", "missing")
 
 
@@ -173,6 +181,12 @@ def routes(verdict: DataFrame) -> DataFrame:
     return verdict.withColumn("destination", destination).withColumn("kept", F.row_number().over(w) == 1)
 
 
+def named_fields() -> Column:
+    """``_values`` of a record by the names in ``header``; empty and absent values are NULL."""
+    return F.map_from_arrays(
+        F.col("header"), F.transform(F.col("header"), lambda _, i: F.nullif(F.get(F.col("_values"), i), F.lit(""))))
+
+
 def records_of_accepted(verdict: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per CSV record after the header of each valid file.
 
@@ -192,10 +206,7 @@ def records_of_accepted(verdict: DataFrame, carry: tuple[str, ...] = ()) -> Data
         values.alias("_values"),
     ).select(
         "path", "entity", "modified_at", *carry, "raw_record", "record_no",
-        F.map_from_arrays(
-            F.col("header"),
-            F.transform(F.col("header"), lambda _, i: F.nullif(F.get(F.col("_values"), i), F.lit(""))),
-        ).alias("fields"),
+        named_fields().alias("fields"),
         F.size("_values").cast("int").alias("field_count"),
         F.size("header").cast("int").alias("header_count"),
     )

@@ -45,7 +45,14 @@ from ledgerlake.operators.classify import (
     quarantined_rows,
     silver_rows,
 )
-from ledgerlake.sources.sinks import read_back, read_or_empty, write_audit, write_quarantine, write_snapshot
+from ledgerlake.sources.sinks import (
+    read_back,
+    read_or_empty,
+    write_audit,
+    write_quarantine,
+    write_run_partitions,
+    write_snapshot,
+)
 from ledgerlake.sources.tables import read_bronze
 
 
@@ -95,9 +102,12 @@ def layout(spark: SparkSession, base_dir: str) -> LakeLayout:
 
 
 def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
-                   write_audit_row: bool = True, datatype_check: bool = False) -> dict[str, int]:
+                   write_audit_row: bool = True, datatype_check: bool = False,
+                   outcomes: str | None = None) -> dict[str, int]:
     """Classify one entity's Bronze rows and write Silver, quarantine and (optionally) audit.
 
+    ``outcomes`` names a table that gets the file, raw key and reason of every row of the run.
+
     ``datatype_check`` turns on the opt-in ``datatype`` check (counted in
     ``datatype_count``); by default Silver is unchanged by it. Returns the
     audit counts.
@@ -121,6 +131,11 @@ def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
         )
         write_quarantine(quarantine, lake.quarantine(c.entity))
 
+    if outcomes:
+        listed = classified.select("source_file", F.col(c.key).alias("key_value"), REASON,
+                                   F.lit(run.run_id).alias("run_id"), F.lit(c.entity).alias("entity"))
+        write_run_partitions(listed, outcomes, ("run_id", "entity"))
+
     flagged.unpersist()
     if write_audit_row:
         append_audit(spark, lake, run, {c.entity: counts})

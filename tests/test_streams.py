@@ -120,3 +120,8 @@ def test_event_times_are_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     expected = int(dt.datetime(2025, 1, 22, 3, 29, 59, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     assert micros == [expected, expected, expected, None]
+
+
+def test_objects_directly_under_the_landing_area_have_no_folder(spark):
+    keys = spark.createDataFrame([("landing/x.csv",), ("landing/customer/x.csv",), ("landing/account/a/x.csv",), ("x",)], "key string")
+    assert [r[0] for r in keys.select(ev.folder_of(F.col("key"))).collect()] == [None, "customer", "account", None]
