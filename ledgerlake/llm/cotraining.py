@@ -219,7 +219,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: in
     # One labelled document in five is held out of the fits.
     held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0
     examples = (
-        documents.join(F.broadcast(chosen), "doc_id")
+        documents.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
         .select("text", "lang", "source", F.col("quality").cast("int"), F.col("toxic").cast("int"), held.alias("held"))
         .mapInArrow(_examples, "quality int, toxic int, held boolean, words binary, layout binary, declared binary")
         .checkpoint()

@@ -12,7 +12,7 @@ Trees are a table of two arrays per document, in heap order: node 1 is the root,
 NULL texts are empty. Edits are (start, end, text) in code points of the text before all edits,
 and must not overlap; NULL texts of edits delete, positions beyond the end mean the end, and edits
 with a NULL position are ignored. Edits of unknown documents are ignored. Documents need distinct
-ids: of rows that repeat an id or have none, only trees are built. Extra columns are ignored.
+ids: rows that repeat an id or have none get trees, but no edits. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlake.llm.shingles import text_bytes
 from ledgerlake.llm.token_cache import WordEncoder
@@ -123,10 +124,11 @@ def build_token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 def _edit(tokenizer: str) -> Callable:
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of(tokenizer)
+        encode = Tokenizer.from_file(tokenizer).encode
 
+        # Edited segments are short and hardly ever come again, so no table of words is kept for them.
         def count(text: str) -> int:
-            return len(next(encoder.encode(iter([np.frombuffer(text.encode(), np.uint8)]))))
+            return len(encode(text, add_special_tokens=False).ids)
 
         for batch in batches:
             rows = []
@@ -152,9 +154,12 @@ def update_token_counts(documents: DataFrame, trees: DataFrame, edits: DataFrame
     One row per document with a tree: ``doc_id``, ``tokens_before``, ``tokens_after``,
     ``chars_encoded``, and the new tree (``chars``, ``tokens``), to be stored for the next edits.
     """
+    once = trees.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows = 1")
     grouped = (
         edits.where("start IS NOT NULL AND end IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end", "new")).alias("edits"))
+        # An edit of an id that several rows have could mean any of them.
+        .join(once, "doc_id", "left_semi")
     )
     # Only edited documents' texts are moved to their trees.
     touched = documents.select("doc_id", "text").join(grouped, "doc_id").join(trees, "doc_id")

@@ -128,13 +128,17 @@ def _listed(spans: str) -> Column:
 
 def mask_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The same documents with every secret replaced by ``[SECRET]``; other columns stay as they are."""
+    # Names that no column of the documents has.
+    used = {c.lower() for c in documents.columns}
+    own_id, own_key, own_secrets = (next(n for n in (c + "_" * i for i in range(len(used) + 1)) if n not in used)
+                                    for c in ("_id", "_key", "_secrets"))
     # Rows with equal id and text have equal secrets, so one of them stands for all.
     found = (
         scan_secrets(documents, id_column, text_column).where(F.size("secrets") > 0)
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("secrets").alias("_secrets"))
-        .dropDuplicates(["_id", "_key"]).checkpoint()
+        .select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col("secrets").alias(own_secrets))
+        .dropDuplicates([own_id, own_key]).checkpoint()
     )
-    size = found.agg(F.coalesce(F.sum(32 + 16 * F.size("_secrets")), F.lit(0))).first()[0]
+    size = found.agg(F.coalesce(F.sum(32 + 16 * F.size(own_secrets)), F.lit(0))).first()[0]
     found = F.broadcast(found) if size <= broadcast_limit(documents.sparkSession) else found
     text = F.col(text_column)
 
@@ -144,10 +148,10 @@ def mask_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), masked.alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_secrets", begin, cut, lambda done: F.concat(
+    masked = F.aggregate(own_secrets, begin, cut, lambda done: F.concat(
         done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key"))
-    columns = [F.when(F.col("_key").isNull(), text).otherwise(masked).alias(c) if c == text_column else F.col(c)
+    same = F.col(id_column).eqNullSafe(F.col(own_id)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(own_key))
+    columns = [F.when(F.col(own_key).isNull(), text).otherwise(masked).alias(c) if c == text_column else F.col(c)
                for c in documents.columns]
     return documents.join(found, same, "left").select(*columns)
 

@@ -44,7 +44,7 @@ class Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.forward) < n:
-            size = max(2 * len(cls.forward), n, 1 << 16)
+            size = max(n + n // 4, 1 << 16)
             for name, base in (("forward", _STEP), ("backward", _STEP_BACK)):
                 steps = np.full(size, base, dtype=np.uint64)
                 steps[0] = 1

@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from ledgerlake.llm.shingles import Powers, mix
 
-MOST_PIECES = 1_000_000
-_GROUP_BYTES = 1_000_000
+MOST_PIECES = 500_000
+_GROUP_BYTES = 250_000
 _JOINED = 500
 _VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 

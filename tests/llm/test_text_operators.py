@@ -141,3 +141,24 @@ def test_quality_model_on_held_out_documents(spark, tmp_path):
     kept = {r.doc_id for r in good_documents(docs, fit_quality_model(docs, labels)).collect()}
     assert kept == set(range(0, 400, 2))
     assert good_documents(docs, fit_quality_model(docs, labels.limit(0))).count() == 400
+
+
+def test_repeated_ids_get_trees_but_no_edits(spark, tokenizers):
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    docs = spark.createDataFrame([(1, "one text"), (1, "and quite another"), (2, "a third"), (None, "x")], "doc_id long, text string")
+    edits = spark.createDataFrame([(1, 0, 3, "a whole new beginning"), (2, 0, 1, "not a")], "doc_id long, start long, end long, new string")
+    rows = update_token_counts(docs, build_token_trees(docs, path).checkpoint(), edits, path).collect()
+    assert sorted((r.doc_id or 0, r.tokens_after - r.tokens_before, r.chars_encoded > 0) for r in rows) == [
+        (0, 0, False), (1, 0, False), (1, 0, False), (2, 1, True)]
+
+
+def test_columns_with_the_names_of_inner_ones(spark):
+    # This credential is made up.
+    rows = [(i, "password = abcdefghijkl" if i % 2 else "calm words", "en", "s", 7, 8, 9, 1) for i in range(40)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, _id int, _key int, _secrets int, quality int")
+    masked = mask_secrets(docs)
+    assert masked.columns == docs.columns
+    assert {r.text for r in masked.collect()} == {"[SECRET]", "calm words"}
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    assert good_documents(docs, fit_quality_model(docs, labels)).columns == docs.columns
