@@ -26,8 +26,8 @@ from ledgerlake.operators.classify import sized_broadcast
 from ledgerlake.operators.profiling import approx_distinct
 
 
-def gold_projection(silver: DataFrame, c: Contract) -> DataFrame:
-    """Silver rows with the contract's Gold clean-up; one row per Silver row."""
+def gold_projection(silver: DataFrame, c: Contract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows with the contract's Gold clean-up and the columns in ``keep``; one row per Silver row."""
     cols: list[Column] = []
     for name in c.names:
         col = F.col(name)
@@ -38,7 +38,7 @@ def gold_projection(silver: DataFrame, c: Contract) -> DataFrame:
         elif name in c.gold_trim:
             col = trim_spaces(col)
         cols.append(col.alias(name))
-    return silver.select(*cols)
+    return silver.select(*cols, *keep)
 
 
 def calendar(fact: DataFrame) -> DataFrame:

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.contracts import ENTITIES, Contract
-from ledgerlake.operators import gate
+from ledgerlake.operators import gate, marts
 from ledgerlake.operators.classify import REASON, sized_broadcast
 from ledgerlake.plans.landing import accepted_bronze_rows, gate_landing, load_landing
 from ledgerlake.plans.validation import LakeLayout, Run, layout, validate_frame
 from ledgerlake.sources.commits import commit, commits, current_folders
-from ledgerlake.sources.sinks import read_back
+from ledgerlake.sources.sinks import read_back, write_snapshot
 from ledgerlake.sources.tables import read_bronze, read_table
 
 
@@ -88,6 +88,31 @@ def silver_atomic_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(views, "stage string, entity string, silver_rows long, audit_rows long")
 
 
+def gold_from_silver(spark: SparkSession, silver: dict[str, DataFrame], lake: LakeLayout) -> DataFrame:
+    """Write every Gold table from stored Silver tables.
+
+    One row per table: ``silver_rows``, ``gold_rows`` as read back, and ``changed_rows``, the rows that the
+    clean-up changed. Rows are counted and compared while they are written.
+    """
+    counts = []
+    for c in ENTITIES:
+        rows = marts.gold_projection(silver[c.entity].withColumn("_silver", F.struct(*c.names)), c, keep=("_silver",))
+        seen = Observation(f"gold_{c.entity}")
+        changed = ~F.struct(*c.names).eqNullSafe(F.col("_silver"))
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(changed).alias("changed"))
+        write_snapshot(rows.select(*c.names), lake.gold(c.gold_table))
+        found = seen.get
+        counts.append((c.gold_table, found["rows"], read_back(spark, lake.gold(c.gold_table)).count(), found["changed"]))
+    return spark.createDataFrame(counts, "table_name string, silver_rows long, gold_rows long, changed_rows long")
+
+
+def gold_from_stored_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store Silver once, then publish Gold from what is stored; Bronze is not read again."""
+    lake = LakeLayout(layout(spark, base_dir).table("stored_silver", Run.start().run_id))
+    publish_run(spark, {c.entity: read_bronze(spark, base_dir, c.entity) for c in ENTITIES}, lake, Run.start())
+    return gold_from_silver(spark, published_silver(spark, lake), lake)
+
+
 def corrected_bronze(bronze: DataFrame, routed: DataFrame, entity: str) -> DataFrame:
     """Bronze with all rows of corrected source files replaced by the records of ``routed`` files.
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from ledgerlake.contracts import ENTITIES
-from ledgerlake.plans import gold, quality
+from ledgerlake.plans import gold, quality, timelines
 
 CASES = [
     ("dim_customer", gold.dim_customer, gold.DIM_CUSTOMER_SQL),
@@ -23,6 +23,8 @@ CASES = [
     ("star_query", gold.star_query, gold.STAR_QUERY_SQL),
     ("customer_360", gold.customer_360, gold.CUSTOMER_360_SQL),
     ("daily_portfolio_summary", gold.daily_portfolio_summary, gold.DAILY_PORTFOLIO_SUMMARY_SQL),
+    ("account_holdings_history", timelines.account_holdings_history, timelines.ACCOUNT_HOLDINGS_HISTORY_SQL),
+    ("customer_cohort_retention", timelines.customer_cohort_retention, timelines.CUSTOMER_COHORT_RETENTION_SQL),
     ("gold_key_collisions", gold.gold_key_collisions, gold.GOLD_KEY_COLLISIONS_SQL),
     ("required_violations", quality.required_violations, quality.REQUIRED_VIOLATIONS_SQL),
     ("quarantine_index", quality.quarantine_index, quality.QUARANTINE_INDEX_SQL),
