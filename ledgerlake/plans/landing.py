@@ -220,6 +220,35 @@ def landing_to_bronze_transaction(spark: SparkSession, base_dir: str) -> DataFra
     return load_landing(spark, base_dir, lake, (contract("transaction"),))["transaction"]
 
 
+def reconcile_uploads(routed: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Every file and every reported key, and whether both exist.
+
+    ``state`` is ``matched``, ``unreported`` (no notification came) or ``absent`` (no such file).
+    ``reports`` counts notifications, and ``destination`` is where an accepted, kept file belongs.
+    """
+    reports = decoded.groupBy("key").agg(F.count(F.lit(1)).alias("reports"))
+    files = routed.select(
+        F.col("path").alias("key"), F.lit(True).alias("stored"),
+        F.when(F.col("valid") & F.col("kept"), F.col("destination")).alias("destination"))
+    state = F.when(F.col("stored").isNull(), "absent").when(F.col("reports").isNull(), "unreported").otherwise("matched")
+    return files.join(reports, "key", "full_outer").select(
+        "key", state.alias("state"), F.coalesce("reports", F.lit(0)).cast("long").alias("reports"), "destination")
+
+
+def unreported_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconcile notifications with the landing area, and load accepted files whose notification never came.
+
+    Loaded files are partitions of their own, so a repeated run replaces them and adds nothing.
+    """
+    lake = layout(spark, base_dir)
+    routed = gate.routes(gate_landing(read_landing(spark, base_dir))).persist()
+    found = reconcile_uploads(routed, ev.decode_notifications(read_events(spark, base_dir))).checkpoint()
+    missed = found.where("state = 'unreported' AND destination IS NOT NULL").select(F.col("key").alias("path"))
+    load_routed(spark, base_dir, routed.join(missed, "path", "left_semi"), lake, scope="unreported")
+    routed.unpersist()
+    return found
+
+
 def silver_transaction_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver transactions before and after loading the landing area: added, removed, changed."""
     c = contract("transaction")
