@@ -47,6 +47,8 @@ REASON = "validation_reason"
 
 # Per-row bookkeeping bytes added to the key bytes when sizing a broadcast.
 _ROW_OVERHEAD_BYTES = 48
+# So many of the most repeated keys may always be broadcast.
+_LEAST_HOT_KEYS = 16
 
 
 def typed(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
@@ -94,16 +96,62 @@ def sized_broadcast(df: DataFrame, spark: SparkSession, size_bytes: int) -> Data
 
 
 def repeated_keys(flagged: DataFrame, key: str) -> DataFrame:
-    """Keys occurring more than once among rows that passed the required check."""
+    """Keys occurring more than once among rows that passed the required check, with their ``_rows``."""
     return (
         flagged.where(~F.col(REQUIRED_FAILED))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 1)
-        .select(key, F.lit(True).alias(REPEATED))
     )
 
 
+def mark_repeated(flagged: DataFrame, key: str) -> DataFrame:
+    """Add ``_repeated``: the row passed the required check and shares its key with another that did.
+
+    Repeated keys are broadcast when their measured size fits the limit. Otherwise a bitmap of
+    their hashes, of fixed size, is. Rows whose bit is not set are unique and stay where they
+    are; so do rows of hot keys, of which there are few enough to broadcast. Only the others
+    are shuffled to compare whole keys, and none of their keys can overfill a task.
+    """
+    spark = flagged.sparkSession
+    limit = broadcast_limit(spark)
+    keys = repeated_keys(flagged, key).persist(StorageLevel.MEMORY_AND_DISK)
+    length = F.length(F.col(key).cast("string"))
+    n, key_bytes, longest, rows = keys.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(length), F.lit(0)), F.coalesce(F.max(length), F.lit(0)),
+        F.coalesce(F.sum("_rows"), F.lit(0)),
+    ).first()
+    passed = ~F.col(REQUIRED_FAILED)
+    known = keys.select(key, F.lit(True).alias("_known"))
+    if int(key_bytes) + _ROW_OVERHEAD_BYTES * int(n) <= limit:
+        joined = flagged.join(F.broadcast(known), key, "left")
+        return joined.withColumn(REPEATED, passed & F.col("_known").isNotNull()).drop("_known")
+
+    # The bitmap is a table of 64-bit words; a key's hash names its word and its bit there.
+    words = max(limit // _ROW_OVERHEAD_BYTES, 1)
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * words))
+    word, bit = F.floor(slot / 64).alias("_word"), (slot % 64).cast("int").alias("_bit")
+    bitmap = (
+        keys.select(word, bit).groupBy("_word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    )
+    # Fewer than ``most_hot`` keys can hold more than this share of the repeated rows.
+    most_hot = max(limit // (int(longest) + _ROW_OVERHEAD_BYTES), _LEAST_HOT_KEYS)
+    is_hot = F.col("_rows") > rows / most_hot
+    hot = keys.where(is_hot).select(key, F.lit(True).alias("_hot"))
+    looked_up = (
+        flagged.select("*", word, bit)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .join(F.broadcast(hot), key, "left")
+        .withColumn("_hot", F.col("_hot").isNotNull())
+        .withColumn("_open", passed & ~F.col("_hot") & (F.coalesce(F.getbit("_bits", "_bit"), F.lit(0)) == 1))
+    )
+    columns = flagged.columns
+    settled = looked_up.where(~F.col("_open")).select(*columns, (passed & F.col("_hot")).alias(REPEATED))
+    compared = looked_up.where("_open").join(known.join(hot, key, "left_anti").hint("merge"), key, "left")
+    return settled.unionAll(compared.select(*columns, F.col("_known").isNotNull().alias(REPEATED)))
+
+
 def join_measured(rows: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """Left-join a derived key set after materializing and measuring it.
 
@@ -126,22 +174,6 @@ def flag_rows(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_CO
     return flagged.withColumn(REQUIRED_FAILED, required_failed(c) | early)
 
 
-def classify_flagged(flagged: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
-                     datatype_check: bool = False) -> DataFrame:
-    """Add ``validation_reason`` to rows from ``flag_rows``."""
-    joined = join_measured(flagged, repeated_keys(flagged, c.key), c.key)
-    repeated = F.coalesce(F.col(REPEATED), F.lit(False))
-    rule_cols = [rule_broken(r).alias(f"rule_{r.name}") for r in c.rules]
-    checks = [(F.col(DATATYPE_FAILED), DATATYPE)] if datatype_check else []
-    checks += [(F.col(REQUIRED_FAILED), NULL), (repeated, DUPLICATE), (any_rule_broken(c), BUSINESS_RULE)]
-    reason = None
-    for condition, name in checks:
-        reason = F.when(condition, F.lit(name)) if reason is None else reason.when(condition, F.lit(name))
-    return joined.select(
-        *c.names, *keep, F.col(REQUIRED_FAILED), repeated.alias(REPEATED), *rule_cols, reason.alias(REASON)
-    )
-
-
 def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COLUMNS,
              datatype_check: bool = False) -> DataFrame:
     """Typed rows plus ``validation_reason`` (NULL for rows that reach Silver).
@@ -153,7 +185,17 @@ def classify(bronze: DataFrame, c: Contract, keep: tuple[str, ...] = LINEAGE_COL
     ``datatype``, for rows with a non-blank value that does not parse; such
     rows then take no part in the duplicate count.
     """
-    return classify_flagged(flag_rows(bronze, c, keep, datatype_check), c, keep, datatype_check)
+    joined = mark_repeated(flag_rows(bronze, c, keep, datatype_check), c.key)
+    repeated = F.col(REPEATED)
+    rule_cols = [rule_broken(r).alias(f"rule_{r.name}") for r in c.rules]
+    checks = [(F.col(DATATYPE_FAILED), DATATYPE)] if datatype_check else []
+    checks += [(F.col(REQUIRED_FAILED), NULL), (repeated, DUPLICATE), (any_rule_broken(c), BUSINESS_RULE)]
+    reason = None
+    for condition, name in checks:
+        reason = F.when(condition, F.lit(name)) if reason is None else reason.when(condition, F.lit(name))
+    return joined.select(
+        *c.names, *keep, F.col(REQUIRED_FAILED), repeated, *rule_cols, reason.alias(REASON)
+    )
 
 
 def silver_rows(classified: DataFrame, c: Contract) -> DataFrame:

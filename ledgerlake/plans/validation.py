@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +39,6 @@ from ledgerlake.operators.classify import (
     audit_aggregates,
     audit_frame,
     classify,
-    classify_flagged,
-    flag_rows,
     quarantined_rows,
     silver_rows,
 )
@@ -113,10 +110,8 @@ def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
     audit counts.
     """
     spark = bronze.sparkSession
-    # One scan and cast serves the key count, Silver and quarantine: the typed rows
-    # are kept (memory, spilling to disk) only for the duration of this entity's writes.
-    flagged = flag_rows(bronze, c, datatype_check=datatype_check).persist(StorageLevel.MEMORY_AND_DISK)
-    classified = classify_flagged(flagged, c, datatype_check=datatype_check)
+    # Whole rows are never kept between the writes: scanning Bronze again costs less than storing it typed.
+    classified = classify(bronze, c, datatype_check=datatype_check)
     observation = Observation(f"audit_{c.entity}_{run.run_id}")
     observed = classified.observe(observation, *audit_aggregates())
     write_snapshot(silver_rows(observed, c), lake.silver(c.entity))
@@ -136,7 +131,6 @@ def validate_frame(bronze: DataFrame, c: Contract, lake: LakeLayout, run: Run,
                                    F.lit(run.run_id).alias("run_id"), F.lit(c.entity).alias("entity"))
         write_run_partitions(listed, outcomes, ("run_id", "entity"))
 
-    flagged.unpersist()
     if write_audit_row:
         append_audit(spark, lake, run, {c.entity: counts})
     return counts

@@ -50,6 +50,29 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert {r[REASON]: r["count"] for r in out} == {None: 2000, "duplicate": 1000}
 
 
+def test_rows_of_a_hot_key_stay_in_their_tasks_beyond_the_broadcast_limit(spark):
+    base = {"customer_id": "C1", "account_id": "A1", "product_id": "P1", "transaction_date": "2025-01-05",
+            "quantity": "1", "price": "1", "amount": "1", "status": "COMPLETED"}
+    rows = [{**base, "transaction_id": f"T{i}"} for i in range(1000)]
+    rows += [{**base, "transaction_id": f"D{i % 300}"} for i in range(600)]
+    rows += [{**base, "transaction_id": "HOT"} for _ in range(1000)]
+    # Without a customer a row takes no part in the search, so ALONE stays unique.
+    rows += [{**base, "transaction_id": "ALONE"}, {**base, "transaction_id": "ALONE", "customer_id": None}]
+    bronze = bronze_frame(spark, "transaction", rows).repartition(4)
+    spark.conf.set("spark.ledgerlake.broadcastLimitBytes", "0")
+    try:
+        out = classify(bronze, contract("transaction")).select("transaction_id", REASON, F.spark_partition_id().alias("task"))
+        found = out.collect()
+    finally:
+        spark.conf.unset("spark.ledgerlake.broadcastLimitBytes")
+    assert len(found) == len(rows)
+    for r in found:
+        repeated = r["transaction_id"] == "HOT" or r["transaction_id"].startswith("D")
+        assert (r[REASON] == "duplicate") == repeated
+    assert sorted(r[REASON] or "" for r in found if r["transaction_id"] == "ALONE") == ["", "null"]
+    assert len({r["task"] for r in found if r["transaction_id"] == "HOT"}) == 4
+
+
 def test_top_k_limits_each_group_before_the_shuffle(spark, sf01):
     plan = plan_of(gold.top_customers_by_amount(spark, sf01))
     assert "WindowGroupLimit" in plan
