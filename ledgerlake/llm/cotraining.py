@@ -3,15 +3,16 @@
 One view of a document is its text: which words occur in it. The other is what is known
 of the page without reading it: language, source, and measures of its layout such as
 length, line length, capitals, punctuation and repetition. Each view has a logistic model
-for quality. Both begin with the labelled documents; then, over some rounds, each gives
-the unlabelled documents it is surest of to the other one as further examples. Held-out
+for quality. Both begin with the labelled documents; then, over some rounds, each teaches
+the other with the documents it is surest of. Held-out
 labels calibrate each view and weigh their log-odds into one score. Whether a text is
 toxic shows in its words alone, so a text model of its own decides that.
 
-Models are fitted on at most ``most_labelled`` labelled and ``most_unlabelled`` other
-documents, taken by the hash of their id. Spark counts their words and picks those that tell
-good or toxic documents apart; only these reach the fit. The models are sent to all tasks, and
-every document is scored, whole, where it lies, without a shuffle.
+The whole corpus takes part in each round: Spark scores every document where it lies and
+counts, for each view, in how many documents the other view is sure of a feature occurs, and
+how many of these it finds good. The features that differ most get a first weight from these counts,
+also words that no labelled document has. The labelled documents then correct the weights.
+Only labelled documents are sampled: at most ``most_labelled``, by the hash of their id.
 
 A document is kept when its quality and its chance of not being toxic are each at least one
 half. NULL texts are empty, NULL languages and sources are values of their own. Without labels
@@ -34,11 +35,16 @@ from ledgerlake.llm.shingles import NO_WORD, mix, text_bytes, word_hashes
 from ledgerlake.sources.tables import read_table
 
 MOST_LABELLED = 20_000
-MOST_UNLABELLED = 10_000
 ROUNDS = 3
-#: Words the text model may use, and the fewest sampled documents that must hold one.
+#: Log-odds from which a view is sure enough to teach the other (a chance of 0.98).
+SURE = 3.9
+#: Features of a document are not independent; each counts as this share of one.
+FEATURE_WEIGHT = 0.1
+#: Words the text model may use, and the fewest documents that must hold one.
 MOST_WORDS, LEAST_DOCUMENTS = 3_000, 5
 _BINS = 12
+#: Features counted at once in a task.
+_BLOCK = 1 << 21
 _CAPITAL = np.array([65 <= b < 91 for b in range(256)])
 _DIGIT = np.array([48 <= b < 58 for b in range(256)])
 _MARK = NO_WORD & ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -64,7 +70,10 @@ class Logistic:
         return self.bias + float(self.weights[at[self.keys[at] == features]].sum())
 
     @classmethod
-    def fit(cls, documents: list[np.ndarray], good: np.ndarray, steps: int = 500, ridge: float = 0.3) -> Logistic:
+    def fit(cls, documents: list[np.ndarray], good: np.ndarray, first: Logistic | None = None, steps: int = 500,
+            ridge: float = 0.3) -> Logistic:
+        """Fit to examples; weights of ``first`` hold as far as the examples do not speak against them."""
+        first = first or cls()
         share = (good.sum() + 1) / (len(good) + 2)
         if len(good) == 0 or good.min() == good.max():
             return cls(bias=float(np.log(share / (1 - share))) if len(good) else 30.0)
@@ -76,24 +85,24 @@ class Logistic:
         # Keep the words whose documents differ most from the average, in standard errors.
         differs = np.abs(with_good - share * seen) / np.sqrt(seen * share * (1 - share))
         differs[seen < LEAST_DOCUMENTS] = 0
-        chosen = np.sort(np.argsort(-differs, kind="stable")[:MOST_WORDS])
-        chosen = chosen[differs[chosen] > 2]
-        new = np.full(len(keys), -1)
-        new[chosen] = np.arange(len(chosen))
-        keep = new[column] >= 0
-        row, column = row[keep], new[column[keep]]
+        chosen = np.argsort(-differs, kind="stable")[:MOST_WORDS]
+        chosen = np.union1d(keys[chosen[differs[chosen] > 2]], first.keys)
+        keep = np.isin(features, chosen)
+        row, column = row[keep], np.searchsorted(chosen, features[keep])
         size = np.bincount(row, minlength=len(documents)) + 1.0
-        weights, bias = np.zeros(len(chosen)), float(np.log(share / (1 - share)))
+        start = np.zeros(len(chosen))
+        start[np.searchsorted(chosen, first.keys)] = first.weights
+        weights, bias = start.copy(), float(np.log(share / (1 - share)))
         # Steps are scaled by a bound on each weight's curvature.
         curve = np.bincount(column, weights=size[row], minlength=len(chosen)) / 4 + ridge
         past, momentum = np.zeros(len(chosen)), 0.9
         for _ in range(steps):
             error = good - _logistic(bias + np.bincount(row, weights=weights[column], minlength=len(documents)))
-            slope = np.bincount(column, weights=error[row], minlength=len(chosen)) - ridge * weights
+            slope = np.bincount(column, weights=error[row], minlength=len(chosen)) - ridge * (weights - start)
             past = momentum * past + slope / curve
             weights += past
             bias += 4 * error.sum() / (size.mean() * len(good))
-        return cls(keys[chosen], weights, bias)
+        return cls(chosen, weights, bias)
 
 
 @dataclass
@@ -151,18 +160,89 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _feature_counts(documents: list[np.ndarray], *marks: np.ndarray) -> list[np.ndarray]:
+    """The distinct features of documents, how many documents hold each, and the sums of these documents' ``marks``."""
+    row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+    keys, column = np.unique(np.concatenate(documents), return_inverse=True)
+    sums = [np.bincount(column, weights=m[row], minlength=len(keys)).astype(np.int64) for m in (np.ones(len(documents)), *marks)]
+    return [keys.view(np.int64), *sums]
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of a batch hold each word, and how many of these are good or toxic."""
     for batch in batches:
         documents = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(0)]
-        if not documents:
+        if documents:
+            found = _feature_counts(documents, *(batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["word", "seen", "quality", "toxic"])
+
+
+def _taught_counts(sent) -> Callable:
+    """Per view and feature: documents that the other view is sure of, and how many of them it finds good.
+
+    The row without a feature counts all these documents.
+    """
+
+    def rows(view: int, taught: list[tuple[np.ndarray, bool]]) -> pa.RecordBatch:
+        good = np.array([g for _, g in taught], float)
+        word, seen, fine = _feature_counts([d for d, _ in taught], good)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(word) + 1, view, np.int32)), pa.array([None, *word], pa.int64()),
+             pa.array(np.append(len(taught), seen)), pa.array(np.append(int(good.sum()), fine))],
+            names=["view", "word", "seen", "good"],
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges, *models = sent.value
+        taught, size = ([], []), [0, 0]
+        for batch in batches:
+            for words, layout, declared in _documents(batch, 0, 1, 2):
+                views = (words, page_features(edges, layout, declared))
+                odds = [m.score(v) for m, v in zip(models, views, strict=True)]
+                for v in (0, 1):
+                    if abs(odds[1 - v]) >= SURE:
+                        taught[v].append((views[v], odds[1 - v] > 0))
+                        size[v] += len(views[v])
+                    if size[v] >= _BLOCK:
+                        yield rows(v, taught[v])
+                        taught[v].clear()
+                        size[v] = 0
+        for v in (0, 1):
+            if taught[v]:
+                yield rows(v, taught[v])
+
+    return count
+
+
+def _teach(documents: DataFrame, edges: np.ndarray, models: list[Logistic]) -> list[Logistic]:
+    """First weights for both views, each from all documents that the other view is sure of."""
+    sent = documents.sparkSession.sparkContext.broadcast((edges, *models))
+    counts = (
+        documents.select("text", "lang", "source")
+        .mapInArrow(_taught_counts(sent), "view int, word long, seen long, good long")
+        .groupBy("view", "word").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good"))
+        .where(F.col("seen") >= LEAST_DOCUMENTS)
+        .checkpoint()
+    )
+    totals = {r["view"]: (r["seen"], r["good"]) for r in counts.where("word IS NULL").collect()}
+    first = []
+    for view in (0, 1):
+        seen, good = totals.get(view, (0, 0))
+        if not 0 < good < seen:
+            first.append(Logistic())
             continue
-        row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        keys, column = np.unique(np.concatenate(documents), return_inverse=True)
-        marks = [np.ones(len(documents)), *(batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))]
-        sums = [np.bincount(column, weights=m[row], minlength=len(keys)).astype(np.int64) for m in marks]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), *sums)],
-                                         names=["word", "seen", "quality", "toxic"])
+        share = good / seen
+        differs = F.abs(F.col("good") - share * F.col("seen")) / F.sqrt(F.col("seen") * share * (1 - share))
+        chosen = (
+            counts.where((F.col("view") == view) & F.col("word").isNotNull() & (differs > 2))
+            .orderBy(differs.desc(), "word").limit(MOST_WORDS).select("word", "seen", "good").toPandas()
+        )
+        held, fine = chosen["seen"].to_numpy(float), chosen["good"].to_numpy(float)
+        odds = np.log((fine + 1) / (good + 2)) - np.log((held - fine + 1) / (seen - good + 2))
+        keys = chosen["word"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        first.append(Logistic(keys[order], FEATURE_WEIGHT * odds[order]))
+    return first
 
 
 def _telling_words(examples: DataFrame) -> np.ndarray:
@@ -202,20 +282,16 @@ def _only(words) -> Callable:
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED,
-                      most_unlabelled: int = MOST_UNLABELLED, rounds: int = ROUNDS) -> QualityModel:
-    """Fit the views on bounded samples of ``documents`` (doc_id, text, lang, source) and ``labels``.
+                      rounds: int = ROUNDS) -> QualityModel:
+    """Fit the views on ``documents`` (doc_id, text, lang, source) and a bounded sample of ``labels``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (each 0 or 1).
     """
-    by_hash = F.xxhash64("doc_id")
+    context = documents.sparkSession.sparkContext
     known = labels.select("doc_id", "quality", "toxic").dropna().dropDuplicates(["doc_id"])
     # Labels of documents that an earlier filter removed must not use up the sample.
     known = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    others = documents.select("doc_id").distinct().join(known, "doc_id", "left_anti").dropna()
-    none = F.lit(None).cast("int")
-    chosen = known.orderBy(by_hash, "doc_id").limit(most_labelled).unionByName(
-        others.orderBy(by_hash, "doc_id").limit(most_unlabelled).withColumns({"quality": none, "toxic": none})
-    ).checkpoint()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).checkpoint()
     # One labelled document in five is held out of the fits.
     held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(5)) == 0
     examples = (
@@ -224,31 +300,29 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: in
         .mapInArrow(_examples, "quality int, toxic int, held boolean, words binary, layout binary, declared binary")
         .checkpoint()
     )
-    telling = documents.sparkSession.sparkContext.broadcast(_telling_words(examples))
-    rows = examples.mapInArrow(_only(telling), examples.schema).toArrow().to_pandas()
-    words = [np.frombuffer(x, np.uint64) for x in rows.pop("words")]
-    layout = np.array([np.frombuffer(x) for x in rows["layout"]]).reshape(len(rows), -1)
+
+    def words_among(used: np.ndarray) -> list[np.ndarray]:
+        narrowed = examples.select("words").mapInArrow(_only(context.broadcast(used)), "words binary").toArrow()
+        return [np.frombuffer(x.as_buffer(), np.uint64) for x in narrowed.column("words")]
+
+    telling = _telling_words(examples)
+    words = words_among(telling)
+    rows = examples.drop("words").toPandas()
+    layout = np.array([np.frombuffer(x) for x in rows["layout"]]).reshape(len(rows), 8)
     edges = np.quantile(layout, np.linspace(0, 1, _BINS + 1)[1:-1], axis=0).T if len(rows) else np.empty((8, 0))
     pages = [page_features(edges, m, np.frombuffer(d, np.uint64)) for m, d in zip(layout, rows["declared"], strict=True)]
-    labelled = np.flatnonzero(rows["quality"].notna())
-    unlabelled = np.flatnonzero(rows["quality"].isna())
-    held = labelled[rows["held"].to_numpy(bool)[labelled]]
-    taught = np.setdiff1d(labelled, held)
-    quality, toxic = (rows[c].fillna(0).to_numpy(float) for c in ("quality", "toxic"))
-
-    views, extra = [words, pages], [{}, {}]
-    models = [Logistic(), Logistic()]
+    held, taught = np.flatnonzero(rows["held"]), np.flatnonzero(~rows["held"].astype(bool))
+    quality, toxic = (rows[c].to_numpy(float) for c in ("quality", "toxic"))
+    clean = Logistic.fit(words, 1 - toxic)
+
+    first = [Logistic(), Logistic()]
     for turn in range(rounds + 1):
-        for v, view in enumerate(views):
-            added = np.array(list(extra[v]), int)
-            given = np.array(list(extra[v].values()), float)
-            models[v] = Logistic.fit([view[i] for i in (*taught, *added)], np.concatenate((quality[taught], given)))
-        if turn < rounds and len(taught):
-            for v, view in enumerate(views):
-                chance = _logistic(np.array([models[v].score(view[i]) for i in unlabelled]))
-                for i, p in zip(unlabelled, chance, strict=True):
-                    if (p > 0.98 or p < 0.02) and i not in extra[1 - v]:
-                        extra[1 - v][i] = float(p > 0.5)
+        models = [Logistic.fit([view[i] for i in taught], quality[taught], start)
+                  for view, start in zip((words, pages), first, strict=True)]
+        if turn == rounds or not any(len(m.keys) for m in models):
+            break
+        first = _teach(documents, edges, models)
+        words = words_among(np.union1d(telling, first[0].keys))
     # Held-out labels weigh the two log-odds against each other; without many, both count alike.
     blend = even = np.array([0.5, 0.5, 0.0])
     if len(held):
@@ -258,7 +332,6 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, most_labelled: in
             slope = odds.T @ (quality[held] - _logistic(odds @ blend)) - 5 * (blend - even)
             blend = blend + slope / (len(held) * 40 + 5)
             blend[:2] = np.maximum(blend[:2], 0.05)
-    clean = Logistic.fit([words[i] for i in labelled], 1 - toxic[labelled])
     return QualityModel(edges, models[0], models[1], blend, clean)
 
 

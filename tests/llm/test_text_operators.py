@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.cotraining import fit_quality_model, good_documents
+from ledgerlake.llm.cotraining import fit_quality_model, good_documents, score_documents
 from ledgerlake.llm.decontamination import clean_documents, contamination_report
 from ledgerlake.llm.edit_token_counts import build_token_trees, update_token_counts
 from ledgerlake.llm.packing import pack_documents, plan_sequences
@@ -143,6 +143,23 @@ def test_quality_model_on_held_out_documents(spark, tmp_path):
     assert good_documents(docs, fit_quality_model(docs, labels.limit(0))).count() == 400
 
 
+def test_words_without_labels_are_learnt_from_pages(spark):
+    """Documents of one source have labels, those of another only share its layout."""
+    def text(source, good, i):
+        telling = " ".join(f"{source}{'fine' if good else 'poor'}{(i + k) % 9}" for k in range(5))
+        return f"{telling} and so on. " * 6 if good else f"{telling.upper()} 123 !!! ### 456\n" * 6
+
+    rows = [(i, text(s, i % 2 == 1, i), "en", s) for s, ids in (("a", range(600)), ("b", range(600, 3000))) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    trained, alone = fit_quality_model(docs, labels), fit_quality_model(docs, labels, rounds=0)
+    new = spark.createDataFrame([(1, "bfine1 bfine2 bfine3", "en", "b"), (0, "bpoor1 bpoor2 bpoor3", "en", "b")], docs.schema)
+    by_text = {r.doc_id: r.by_text for r in score_documents(new, trained).collect()}
+    assert by_text[1] > by_text[0] + 0.2
+    unaware = {r.doc_id: r.by_text for r in score_documents(new, alone).collect()}
+    assert unaware[1] == unaware[0]
+
+
 def test_repeated_ids_get_trees_but_no_edits(spark, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     docs = spark.createDataFrame([(1, "one text"), (1, "and quite another"), (2, "a third"), (None, "x")], "doc_id long, text string")
