@@ -20,6 +20,7 @@ from ledgerlake.llm.ngram_join import ngram_jaccard_join
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.secret_links import mask_secrets
 from ledgerlake.llm.sizes import small_side
+from ledgerlake.operators.classify import REPEATED, REQUIRED_FAILED, mark_repeated
 from ledgerlake.sources.tables import read_table
 
 
@@ -29,9 +30,26 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    copies = ngram_jaccard_join(docs, count_links=False).where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
-    return docs.join(small_side(copies, 16), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the least id of each group of near copies.
+
+    Rows whose id is NULL or repeated are told apart by their texts and give way to others;
+    rows with equal id and text are one document.
+    """
+    # Plain names, since the documents may have any others.
+    names = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    own_id, text = names["doc_id"], names["text"]
+    rows = docs.toDF(*names.values()).withColumn(REQUIRED_FAILED, F.col(own_id).isNull())
+    by_hash = F.expr(f"xxhash64({own_id}, {text}) & {2**63 - 1} | {2**62}")
+    rows = (
+        mark_repeated(rows, own_id)
+        .withColumn("odd", F.col(REQUIRED_FAILED) | F.col(REPEATED))
+        .withColumn("key", F.when(F.col("odd"), by_hash).otherwise(F.col(own_id)))
+    )
+    linked = ngram_jaccard_join(rows, "key", text, count_links=False)
+    copies = linked.where("component_id <> doc_id").select(F.col("doc_id").alias("key")).distinct().checkpoint()
+    kept = rows.join(small_side(copies, 16), "key", "left_anti")
+    kept = kept.where("NOT odd").unionByName(kept.where("odd").dropDuplicates(["key"]))
+    return kept.select(*[F.col(c).alias(name) for name, c in names.items()])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

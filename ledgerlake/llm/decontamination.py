@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import broadcast_limit
+from ledgerlake.llm.sizes import small_side
 from ledgerlake.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -83,7 +84,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, id_column:
                          text_column: str = "text") -> DataFrame:
     """One row per document: its words, how many are hit, by which items, and the verdict.
 
-    ``spans`` holds the merged word ranges that are hit (first word 0, end exclusive).
+    ``spans`` holds the merged word ranges that are hit (first word 0, end exclusive) and
+    ``text_key`` the hash of the text.
     """
     spark = documents.sparkSession
     windows = benchmark_windows(benchmark).checkpoint()
@@ -93,7 +95,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, id_column:
     small = measured["bytes"] <= broadcast_limit(spark)
     # The row number keeps documents apart that share an id; all windows of a row are made in one task.
     hashed = _with_hashes(_with_words(documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")
+        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+        F.xxhash64(text_column).alias("text_key"),
     )))
     found = []
     for size in sorted(measured["sizes"]) or [WINDOW_WORDS]:
@@ -106,7 +109,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, id_column:
             _windows(hashed, size)
             .join(F.broadcast(lookup) if small else lookup, matches, "left")
             .where("start < 0 OR items IS NOT NULL")
-            .select("row", "doc_id", "n_words", "items",
+            .select("row", "doc_id", "text_key", "n_words", "items",
                     F.expr(f"if(start < 0, null, named_struct('start', start, 'end', start + {size}))").alias("span"))
         )
     merged = F.expr(
@@ -117,7 +120,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, id_column:
     )
     return (
         reduce(DataFrame.unionAll, found)
-        .groupBy("row", "doc_id", "n_words")
+        .groupBy("row", "doc_id", "text_key", "n_words")
         .agg(F.array_sort(F.collect_set("span")).alias("raw"),
              F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         .withColumn("spans", merged)
@@ -130,6 +133,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, id_column:
             F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
             ((F.col("n_hit") > 0) & (CONTAMINATED_ONE_IN * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
             "spans",
+            "text_key",
         )
     )
 
@@ -137,9 +141,11 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, id_column:
 def clean_documents(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    dirty = contamination_report(documents, benchmark, id_column, text_column).where("contaminated")
-    dirty = dirty.select(F.col("doc_id").alias(id_column)).distinct()
-    return documents.join(dirty, id_column, "left_anti")
+    report = contamination_report(documents, benchmark, id_column, text_column)
+    # Rows with equal id and text share a verdict; an id alone may be NULL or stand for several texts.
+    dirty = small_side(report.where("contaminated").select("doc_id", "text_key").distinct().checkpoint(), 32)
+    same = documents[id_column].eqNullSafe(dirty["doc_id"]) & (F.xxhash64(documents[text_column]) == dirty["text_key"])
+    return documents.join(dirty, same, "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
