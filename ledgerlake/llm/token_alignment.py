@@ -10,9 +10,8 @@ with map-side combine, and aligned; what they add to the pair counts is weighted
 number of copies. The measures then go back to the documents by a SHA-256 of the text. Texts
 with very many copies are few, so these are broadcast, and no task gets all copies of a text.
 
-Neither vocabulary joins what stands on both sides of a space that follows something else, so
-texts are cut there, and a task aligns each distinct piece once. What it remembers is bounded
-and ends with the task.
+Tokens of a text are compared by the bytes at which they end, with numpy. The byte-level ids come
+from the worker's bounded table of known words.
 
 Pair counts are broadcast as sorted arrays of at most ``MOST_PAIRS`` pairs, the most frequent
 ones. Links of rarer pairs, which large corpora have, are looked up by a shuffle join.
@@ -26,11 +25,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import uuid
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +36,18 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerlake.config import lake_path
-from ledgerlake.llm.token_cache import BYTE_LETTERS
+from ledgerlake.llm.token_cache import BYTE_LETTERS, WordEncoder
 from ledgerlake.sources.tables import read_table
 
 #: Pairs whose counts are broadcast: two arrays of 8 bytes and one of 1 byte for each, 34 MB together.
 MOST_PAIRS = 1 << 21
 #: Texts with more than one in so many of all documents as copies are broadcast.
 HOT_ONE_IN = 10_000
-#: Characters of pieces that a task remembers, and links it counts at once.
-_MOST_CHARS, _BLOCK = 1_500_000, 1 << 21
+#: Links that a task counts at once.
+_BLOCK = 1 << 21
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
+_NOTHING = 0, 0, 0, 0, "", b""
 _ALIGNED = "text_key binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary"
 
 
@@ -58,75 +55,63 @@ class Aligner:
     """Aligns a byte-level vocabulary A (``tokenizers`` file) with a SentencePiece vocabulary B."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
+        self.words = WordEncoder.of(path_a)
         self.a = Tokenizer.from_file(path_a)
         # Strings of special tokens inside texts are ordinary text.
         self.a.encode_special_tokens = True
+        self.special = [t.content for t in self.a.get_added_tokens_decoder().values()]
         self.b = SentencePieceProcessor(model_file=path_b)
         letters = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        size_a, self.size_b = self.a.get_vocab_size(), self.b.get_piece_size()
-        self.bytes_a = [bytes(letters.get(c, 63) for c in self.a.id_to_token(i) or "") for i in range(size_a)]
+        self.size_a, self.size_b = self.a.get_vocab_size(), self.b.get_piece_size()
+        self.bytes_a = [bytes(letters.get(c, 63) for c in self.a.id_to_token(i) or "") for i in range(self.size_a)]
         pieces = [self.b.id_to_piece(i) for i in range(self.size_b)]
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        # A piece with a space after something else would reach over a cut.
-        joins = any("▁" in p.lstrip("▁") for p in pieces)
-        self.cut = re.compile(r"(?!)" if joins else r"(?<=\S)(?= .)", re.DOTALL)
-        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
-        self.before = self.known
-        self.held = 0
-
-    def learn(self, parts: set[str]) -> None:
-        """Align pieces, which begin with a space, and remember them."""
-        if self.held > _MOST_CHARS:
-            # Pieces that come again soon are taken over, the others are forgotten at the next turn.
-            self.before, self.known, self.held = self.known, {}, 0
-        self.held += sum(map(len, parts))
-        self.known.update((p, self.before[p]) for p in parts if p in self.before)
-        parts = [p for p in parts if p not in self.before]
-        # B adds the first space by itself.
-        for part, ids_b in zip(parts, self.b.encode([p[1:] for p in parts], num_threads=1), strict=True):
-            self.known[part] = self.piece(part.encode(), self.a.encode(part, add_special_tokens=False).ids, ids_b)
-
-    def piece(self, raw: bytes, ids_a: list[int], ids_b: list[int]) -> tuple[int, int, int, str, bytes] | None:
-        """Tokens of A and B, groups, the groups as text, and the linked pairs of a piece."""
-        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
-            return None
-        ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
-        groups, pairs = [], array("q")
-        i = j = first_i = first_j = 0
-        while i < len(ids_a):
-            pairs.append(ids_a[i] * self.size_b + ids_b[j])
-            if ends_a[i] < ends_b[j]:
-                i += 1
-            elif ends_a[i] > ends_b[j]:
-                j += 1
-            else:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, ids_a[first_i:i]))}|{','.join(map(str, ids_b[first_j:j]))}")
-                first_i, first_j = i, j
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), pairs.tobytes()
-
-    def align(self, text: str) -> tuple[int, int, int, int, str, bytes]:
-        """The measures of a whole text and its linked pairs, in order; a pair is A's id times B's size plus B's id."""
-        parts = self.cut.split(" " + text) if text else []
-        new = {p for p in parts if p not in self.known}
-        if new:
-            self.learn(new)
-        found = [self.known[p] if p in self.known else self.before[p] for p in parts]
-        if not found or None in found:
-            return 0, 0, 0, 0, "", b""
-        n_a, n_b, n_groups, groups, pairs = zip(*found, strict=True)
-        pairs = b"".join(pairs)
-        return sum(n_a), sum(n_b), sum(n_groups), len(pairs) // 8, hashlib.sha256(";".join(groups).encode()).hexdigest(), pairs
+        self.long_a, self.long_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
+        # Ids as they are written inside and at the end of a group, first A's and then B's.
+        self.written = [b"%d%b" % (i, mark) for n, end in ((self.size_a, b"|"), (self.size_b, b";")) for mark in (b",", end) for i in range(n)]
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, str, bytes]]:
+        """The measures of each whole text and its linked pairs; a pair is A's id times B's size plus B's id."""
+        plain = [bool(text) and not any(mark in text for mark in self.special) for text in texts]
+        found = self.words.encode(np.frombuffer(f" {t}".encode(), np.uint8) for t, known in zip(texts, plain, strict=True) if known)
+        for text, known in zip(texts, plain, strict=True):
+            if not text:
+                yield _NOTHING
+                continue
+            ids_a = next(found) if known else np.array(self.a.encode(f" {text}", add_special_tokens=False).ids)
+            # B adds the first space by itself.
+            yield self._aligned(f" {text}".encode(), ids_a.astype(np.int64), np.array(self.b.encode(text), np.int64))
+
+    def _aligned(self, raw: bytes, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[int, int, int, int, str, bytes]:
+        if any(b"".join(map(table.__getitem__, ids.tolist())) != raw for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
+            return _NOTHING
+        ends_a, ends_b = np.cumsum(self.long_a[ids_a]), np.cumsum(self.long_b[ids_b])
+        # The B token in which each A token ends, and whether both end there.
+        at = np.searchsorted(ends_b, ends_a)
+        meet_a = ends_b[at] == ends_a
+        meet_b = np.zeros(len(ids_b), bool)
+        meet_b[at[meet_a]] = True
+        first = np.concatenate(([0], (at + meet_a)[:-1]))
+        links = at - first + 1
+        total = np.cumsum(links)
+        linked = np.arange(total[-1]) + np.repeat(first - total + links, links)
+        pairs = np.repeat(ids_a, links) * self.size_b + ids_b[linked]
+        # Each group is written as its A ids and then its B ids.
+        group_a, group_b = np.cumsum(meet_a) - meet_a, np.cumsum(meet_b) - meet_b
+        codes = np.empty(len(ids_a) + len(ids_b), np.int64)
+        codes[np.arange(len(ids_a)) + np.concatenate(([0], np.flatnonzero(meet_b) + 1))[group_a]] = ids_a + self.size_a * meet_a
+        codes[np.arange(len(ids_b)) + (np.flatnonzero(meet_a) + 1)[group_b]] = 2 * self.size_a + ids_b + self.size_b * meet_b
+        groups = b"".join(map(self.written.__getitem__, codes.tolist()))[:-1]
+        return len(ids_a), len(ids_b), int(meet_a.sum()), len(pairs), hashlib.sha256(groups).hexdigest(), pairs.tobytes()
 
 
 def _align(path_a: str, path_b: str) -> Callable:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(path_a, path_b)
         for batch in batches:
-            rows = [aligner.align(text.as_py()) for text in batch.column(2)]
+            rows = list(aligner.align(batch.column(2).to_pylist()))
             columns = zip(*rows, strict=True) if rows else [[]] * 6
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
