@@ -14,13 +14,14 @@ from pyspark.sql import types as T
 from ledgerlake.contracts import ENTITIES, LINEAGE_COLUMNS, contract
 from ledgerlake.operators import events as ev
 from ledgerlake.operators import gate
-from ledgerlake.operators.classify import classify, silver_rows
+from ledgerlake.operators.classify import classify, silver_rows, sized_broadcast
 from ledgerlake.plans.validation import LakeLayout, Run, layout
 from ledgerlake.sources.sinks import read_back, read_or_empty, write_run_partitions
 from ledgerlake.sources.tables import bronze_schema, read_bronze, read_events, read_landing, spread_small
 
 
-FILE_KEY = "file_key"
+#: The load that stored a row; a later load has a greater name.
+LOAD = "load_id"
 
 
 def gate_landing(landing: DataFrame) -> DataFrame:
@@ -175,35 +176,41 @@ def load_routed(spark: SparkSession, base_dir: str, routed: DataFrame, lake: Lak
                 entities=ENTITIES, scope: str = "landing") -> dict[str, DataFrame]:
     """Append rows of accepted, kept landing files to each entity's loaded-Bronze table.
 
-    The table is partitioned by destination file and written with dynamic
-    partition overwrite: a file routed again replaces its own earlier rows,
-    and rejected files write nothing. Returns the full Bronze of each entity:
+    A file routed again replaces its own earlier rows, and rejected files write nothing. Returns the full Bronze of each entity:
     the existing Bronze table plus every loaded file. ``scope`` separates
     pipelines that load different sets of files into the same lake.
     """
     out: dict[str, DataFrame] = {}
+    run = Run.start()
     for c in entities:
         path = lake.table("bronze_loaded", scope, c.entity)
-        write_loaded(accepted_bronze_rows(routed, c.entity), path)
+        write_loaded(accepted_bronze_rows(routed, c.entity), path, run.run_id)
         out[c.entity] = read_bronze(spark, base_dir, c.entity).unionByName(read_loaded(spark, path, c.entity))
     return out
 
 
-def write_loaded(rows: DataFrame, path: str) -> None:
-    """Store loaded Bronze rows with one partition per destination file.
+def write_loaded(rows: DataFrame, path: str, load_id: str) -> None:
+    """Store the Bronze rows of one load; a load that runs again replaces its own rows.
 
-    Folders are named by a SHA-256 of the destination (names can exceed
-    file-system limits); dynamic overwrite replaces only the files present.
+    All files of a load share its partition, so many small files do not become as many folders.
     """
-    keyed = rows.withColumn(FILE_KEY, F.sha2(F.col("source_file"), 256))
-    write_run_partitions(keyed, path, (FILE_KEY,))
+    write_run_partitions(rows.withColumn(LOAD, F.lit(load_id)), path, (LOAD,))
 
 
 def read_loaded(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Loaded Bronze rows of an entity; empty before any file was loaded."""
+    """Loaded Bronze rows of an entity, each file's from its last load; empty before any file was loaded."""
     c = contract(entity)
-    schema = T.StructType([*bronze_schema(c).fields, T.StructField(FILE_KEY, T.StringType())])
-    return read_or_empty(spark, path, schema).select(*c.names, *LINEAGE_COLUMNS)
+    schema = T.StructType([*bronze_schema(c).fields, T.StructField(LOAD, T.StringType())])
+    rows = read_or_empty(spark, path, schema)
+    held = rows.select("source_file", LOAD).distinct().checkpoint()
+    newest = held.groupBy("source_file").agg(F.max(LOAD).alias(LOAD)).checkpoint()
+    replaced = held.join(newest, ["source_file", LOAD], "left_anti").checkpoint()
+    size = replaced.agg(F.sum(F.length("source_file") + F.length(LOAD) + 48)).first()[0]
+    if size:
+        # Loads of which nothing is left are not read.
+        live = [r[0] for r in newest.select(LOAD).distinct().collect()]
+        rows = rows.where(F.col(LOAD).isin(live)).join(sized_broadcast(replaced, spark, size), ["source_file", LOAD], "left_anti")
+    return rows.select(*c.names, *LINEAGE_COLUMNS)
 
 
 def load_landing(spark: SparkSession, base_dir: str, lake: LakeLayout, entities=ENTITIES) -> dict[str, DataFrame]:

@@ -2,8 +2,8 @@
 
 Each micro-batch of newly listed landing files is gated and routed; the
 valid files that are the newest for their destination are loaded into the
-stream's Bronze area (one partition per destination, so a newer file
-replaces the rows of an older one), and Silver, quarantine and audit are
+stream's Bronze area (one partition per batch; a newer file replaces
+the rows of an older one when they are read), and Silver, quarantine and audit are
 rebuilt for the entities that received files. Silver is not append-only —
 a key arriving again in a later file retracts its Silver row — so each
 affected entity is re-validated from its whole Bronze rather than by
@@ -52,8 +52,11 @@ LOADED_SCHEMA = T.StructType(
 
 
 def landing_stream(spark: SparkSession, base_dir: str, table: str = "landing_files") -> DataFrame:
-    """The landing listing as a file-source stream over a table of ``base_dir``."""
-    return stream_table(spark, base_dir, table, LANDING_SCHEMA, maxFilesPerTrigger=1)
+    """The landing listing as a file-source stream over a table of ``base_dir``.
+
+    All that waits comes in one batch: each batch validates its entities from their whole Bronze.
+    """
+    return stream_table(spark, base_dir, table, LANDING_SCHEMA)
 
 
 class ArrivalRefresh:
@@ -90,7 +93,6 @@ class ArrivalRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run = Run(f"BATCH-{batch_id:012d}", datetime.now(timezone.utc))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         routed = gate.routes(gate.verdicts(batch))
         winners = routed.where(F.col("valid") & F.col("kept"))
         previous = self._previous_loads(batch_id)
@@ -103,7 +105,7 @@ class ArrivalRefresh:
         winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         affected = [r["entity"] for r in winners.select("entity").distinct().collect()]
         for entity in affected:
-            write_loaded(accepted_bronze_rows(winners, entity), self.loaded_path(entity))
+            write_loaded(accepted_bronze_rows(winners, entity), self.loaded_path(entity), run.run_id)
         manifest = winners.select(
             "destination", F.col("modified_at").alias("loaded_at"), F.col("path").alias("loaded_path"), "entity",
             F.lit(batch_id).cast("long").alias("batch"),
@@ -113,7 +115,6 @@ class ArrivalRefresh:
             if c.entity in affected:
                 validate_frame(self.bronze(c.entity), c, self.lake, run)
         winners.unpersist()
-        batch.unpersist()
 
     def validate_untouched(self) -> None:
         """Validate entities that no batch has validated yet, from their existing Bronze."""

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from bronze_rows import bronze_frame
 from pyspark.sql import functions as F
 
 from ledgerlake.contracts import ENTITIES, contract
@@ -61,6 +62,29 @@ def test_repeated_batch_loads_its_files_again(spark, sf001, tmp_path):
     assert handler._previous_loads(0).count() == 0 < handler._previous_loads(1).count()
 
 
+def test_many_loaded_files_share_one_folder_and_the_last_load_counts(spark, tmp_path):
+    path = str(tmp_path / "loaded")
+
+    def load(load_id, files, name):
+        rows = [{"customer_id": f, "customer_name": name, "source_file": f} for f in files]
+        landing.write_loaded(bronze_frame(spark, "customer", rows), path, load_id)
+        return {r.source_file: r.customer_name for r in landing.read_loaded(spark, path, "customer").collect()}
+
+    assert load("L1", ["a", "b", "c", "d"], "old") == dict.fromkeys("abcd", "old")
+    assert load("L2", ["b", "e"], "new") == {"a": "old", "b": "new", "c": "old", "d": "old", "e": "new"}
+    assert sorted(f for f in os.listdir(path) if "=" in f) == ["load_id=L1", "load_id=L2"]
+
+
+def test_all_waiting_landing_files_come_in_one_batch(spark, tmp_path):
+    rows = [(f"landing/customer/{i}.csv", 1, dt.datetime(2025, 1, 1), b"x") for i in range(3)]
+    spark.createDataFrame(rows, LANDING_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/landing_files.parquet")
+    sizes = []
+    query = arrivals.landing_stream(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sizes == [3]
+
+
 def test_event_stream_gate_equals_batch_and_restart_adds_nothing(spark, sf01, fresh_lake, tmp_path):
     lake = LakeLayout(str(tmp_path / "lake"))
     verdicts = landing.gate_landing(landing.read_landing(spark, sf01))
