@@ -8,17 +8,18 @@ again under the same id: it writes the same partitions once more and adds nothin
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.contracts import ENTITIES, Contract
 from ledgerlake.operators import gate, marts
-from ledgerlake.operators.classify import REASON, sized_broadcast
+from ledgerlake.operators.classify import REASON, look_up, sized_broadcast
 from ledgerlake.plans.landing import accepted_bronze_rows, gate_landing, load_landing
 from ledgerlake.plans.validation import LakeLayout, Run, layout, validate_frame
 from ledgerlake.sources.commits import commit, commits, current_folders
-from ledgerlake.sources.sinks import read_back, write_snapshot
+from ledgerlake.sources.sinks import read_back, read_or_empty, write_snapshot
 from ledgerlake.sources.tables import read_bronze, read_table
 
 
@@ -123,7 +124,8 @@ def corrected_bronze(bronze: DataFrame, routed: DataFrame, entity: str) -> DataF
         F.col("destination").alias("source_file")).checkpoint()
     held = files.agg(F.coalesce(F.sum(F.length("source_file") + 48), F.lit(0))).first()[0]
     kept = bronze.join(sized_broadcast(files, spark, held), "source_file", "left_anti")
-    return kept.unionByName(accepted_bronze_rows(routed, entity))
+    # Validation reads Bronze several times, but the corrected files are parsed only once.
+    return kept.unionByName(accepted_bronze_rows(routed, entity).checkpoint())
 
 
 def replay_report(outcomes: DataFrame, past: Run, replay: Run) -> DataFrame:
@@ -145,6 +147,21 @@ def replay_report(outcomes: DataFrame, past: Run, replay: Run) -> DataFrame:
     )
 
 
+def stored_outcomes(spark: SparkSession, lake: LakeLayout, past: Run, replay: Run) -> DataFrame:
+    """What both runs stored of the keys that the past run quarantined: ``run_id``, ``entity``, ``key_value`` and reason."""
+    found = []
+    for c in ENTITIES:
+        columns = [F.lit(c.entity).alias("entity"), F.col(c.key).alias("key_value"), REASON, "run_id"]
+        stored = read_or_empty(spark, lake.quarantine(c.entity), f"{c.key} string, {REASON} string, run_id string")
+        found.append(stored.select(*columns))
+        refused = stored.where((F.col("run_id") == past.run_id) & F.col(c.key).isNotNull()).groupBy(c.key).agg(
+            F.lit(1).alias("_rows"), F.lit(True).alias("_refused"))
+        silver = [read_back(spark, RunLayout(lake.root, run.run_id).silver(c.entity)).select(
+            c.key, F.lit(None).cast("string").alias(REASON), F.lit(run.run_id).alias("run_id")) for run in (past, replay)]
+        found.append(look_up(silver[0].unionAll(silver[1]), refused, c.key, "_refused", F.lit(True)).where("_refused").select(*columns))
+    return reduce(DataFrame.unionAll, found)
+
+
 def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate again after sources corrected their files; report the keys that had been quarantined.
 
@@ -152,14 +169,13 @@ def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     gives, under a run id of its own.
     """
     lake = LakeLayout(layout(spark, base_dir).table("replay", Run.start().run_id))
-    outcomes = lake.table("validation_outcomes")
     past = Run.start()
     bronze = {c.entity: read_bronze(spark, base_dir, c.entity) for c in ENTITIES}
-    publish_run(spark, bronze, lake, past, outcomes)
+    publish_run(spark, bronze, lake, past)
 
     replay = Run.start()
     routed = gate.routes(gate_landing(read_table(spark, base_dir, "fixed_files"))).persist()
     corrected = {c.entity: corrected_bronze(bronze[c.entity], routed, c.entity) for c in ENTITIES}
-    publish_run(spark, corrected, lake, replay, outcomes)
+    publish_run(spark, corrected, lake, replay)
     routed.unpersist()
-    return replay_report(read_back(spark, outcomes), past, replay)
+    return replay_report(stored_outcomes(spark, lake, past, replay), past, replay)

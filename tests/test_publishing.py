@@ -95,3 +95,13 @@ def test_replay_reports_what_became_of_quarantined_keys(spark, tmp_path):
             "C1": (["null"], 1, 0, True), "C2": (["duplicate"], 2, 0, True), None: (["null"], 1, 1, False), "C4": (["null"], 1, 1, False)}
         silver = publishing.published_silver(spark, lake)["customer"]
         assert sorted(r.customer_id for r in silver.collect()) == ["C1", "C2"]
+
+
+def test_stored_tables_tell_what_became_of_quarantined_keys(spark, tmp_path):
+    lake, past, replay = LakeLayout(str(tmp_path)), Run.start(), Run.start()
+    named = [{"customer_id": f"C{i}", **CUSTOMER} for i in range(4)]
+    publishing.publish_run(spark, _bronze(spark, [*named, named[0], {"customer_id": "C8"}, {"customer_id": "C1"}, {}]), lake, past)
+    publishing.publish_run(spark, _bronze(spark, [*named[:3], named[2], {"customer_id": "C8"}, {}]), lake, replay)
+    found = publishing.replay_report(publishing.stored_outcomes(spark, lake, past, replay), past, replay).collect()
+    assert {r.key_value: (r.past_reasons, r.past_rows, r.open_rows, r.recovered) for r in found} == {
+        "C0": (["duplicate"], 2, 0, True), "C1": (["null"], 1, 0, False), "C8": (["null"], 1, 1, False), None: (["null"], 1, 1, False)}
