@@ -11,11 +11,11 @@ uses three global orders and verifies only pairs that pass under all of them:
 2. and 3. ascending and descending hashes, which are the two ends of the stored
    set and so cost no further data.
 
-Equal sets are one class before any comparison. Where many different sets share a
-prefix shingle (a large group of near copies), each is first compared with one other
-set for each shingle, which connects the group. Only sets that are not yet connected are then compared with each
-other, and only when 0.8 is within reach by two bounds: the number of prefix shingles
-they share, and their parity sketches. A sketch has a bit for each residue of the
+Equal sets are one class before any comparison. Where few different sets share a
+prefix shingle, all their pairs are candidates. Where many do (a large group of near copies),
+each meets one other set for each shingle, which connects the group. Each set is first compared
+with few of its candidates, then only with sets that it is not yet connected with, and only when 0.8
+is within reach by two bounds: the number of prefix shingles they share, and their parity sketches. A sketch has a bit for each residue of the
 hashes, set when an odd number of shingles fall there, so two sets differ in at least as
 many shingles as their sketches differ in bits. Neither bound ever drops a link between
 components.
@@ -59,6 +59,11 @@ SKETCH_WORDS = 8
 _SKETCHES_FIT = "9 * ({}) <= n_a + n_b".format(
     " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_WORDS))
 )
+#: Sets that have ``common`` prefix shingles in common can be similar only when the rest is enough: one of the two
+#: prefixes ends first, and all further common shingles lie behind it.
+_REACH = "9 * ({0} + ceil(4 * greatest({1}, {2}) / 5) - 1) >= 4 * ({1} + {2})"
+#: Likely partners that each set is compared with first.
+FIRST_NEIGHBOURS = 2
 #: Rows of one frequent shingle that are handled together.
 _SALTED_ROWS = 1024
 #: Sets and shingles of a component that are compared in one task with those of one other block.
@@ -188,15 +193,29 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _small_group_pairs(shared: DataFrame) -> DataFrame:
+    """All pairs (key_a, key_b) of sets that meet in small groups, with the number of shingles they have in ``common`` there."""
+    fits = f"{_SIZES_FIT.format('x.n', 'y.n')} AND {_REACH.format('least(x.held, y.held)', 'x.n', 'y.n')}"
+    return (
+        shared.where(f"sets <= {RING_FROM}")
+        .groupBy("shingle").agg(F.expr("collect_list(struct(set_key AS key, n, held)) AS met"))
+        .selectExpr(f"""explode(flatten(transform(met, x -> transform(
+            filter(met, y -> x.key < y.key AND {fits}), y -> struct(x.key AS key_a, y.key AS key_b))))) AS pair""")
+        .groupBy("pair.key_a", "pair.key_b").agg(F.count(F.lit(1)).alias("common"))
+    )
+
+
 def _within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (key_a, key_b) that can be similar by their sizes and by the prefix shingles they share."""
-    a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "sketch", "shared")]) for s in ("a", "b"))
+    """The pairs that can be similar by their sketches, their sizes and the prefix shingles they share.
+
+    ``pairs`` has ``key_a``, ``key_b`` and ``common``, the number of shingles they share in small groups, NULL if not counted.
+    """
+    a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "sketch", "rest", "large")]) for s in ("a", "b"))
+    common = "coalesce(common, least(rest_a, rest_b)) + size(array_intersect(large_a, large_b))"
     return (
-        pairs.distinct().join(a, "key_a").join(b, "key_b")
+        pairs.join(a, "key_a").join(b, "key_b")
         .where(_SKETCHES_FIT)
-        # One of the two prefixes ends first; all further common shingles lie behind it.
-        .where("9 * (size(array_intersect(shared_a, shared_b)) + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1)"
-               " >= 4 * (n_a + n_b)")
+        .where(_REACH.format(f"({common})", "n_a", "n_b"))
         .select("rep_a", "key_a", "rep_b", "key_b")
     )
 
@@ -332,36 +351,59 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
             "max(set_key) OVER (PARTITION BY shingle, salt) AS most",
         )
         .where("salt > 0 OR least < most")
-        .select("shingle", "set_key")
+        # The salt follows from the other two, so rows stay where they are.
+        .select("shingle", "salt", "set_key")
         .distinct()
         .join(classes.where("rep IS NOT NULL").select("set_key", "rep", F.col("n_shingles").alias("n")), "set_key")
+        .select("shingle", "set_key", "rep", "n")
+    )
+    shared = (
+        shared.withColumn("held", F.expr("count(*) OVER (PARTITION BY set_key)"))
+        .withColumn("sets", F.expr("count(*) OVER (PARTITION BY shingle)"))
+        .where("sets > 1")
         .checkpoint()
     )
-
+    large = shared.where(f"sets > {RING_FROM}")
     sets = (
-        shared.groupBy("set_key").agg(F.collect_list("shingle").alias("shared"))
-        .join(classes, "set_key")
-        .select(F.col("set_key").alias("key"), "rep", F.col("n_shingles").alias("n"), "sketch", "shared")
+        classes.select(F.col("set_key").alias("key"), "rep", F.col("n_shingles").alias("n"), "sketch")
+        .join(shared.groupBy(F.col("set_key").alias("key")).agg(
+            F.expr(f"count_if(sets <= {RING_FROM}) AS rest"),
+            F.expr(f"collect_list(shingle) FILTER (WHERE sets > {RING_FROM}) AS large")), "key")
         .checkpoint()
     )
 
-    # Groups of a shingle are put in a ring, in an order of its own, and each set meets the next one. The many
-    # rings of a group of near copies connect it. Large rings are cut, so none must fit one task.
-    sizes = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > RING_FROM).checkpoint()
+    # Large groups of a shingle are put in a ring, in an order of its own, and each set meets the next one. The many
+    # rings of a group of near copies connect it. The largest rings are cut, so none must fit one task.
+    possible = f"{_SIZES_FIT.format('n_a', 'n_b')} AND {_REACH.format('least(held_a, held_b)', 'n_a', 'n_b')}"
     neighbours = (
-        shared.join(sizes, "shingle")
-        .selectExpr("shingle", "set_key AS key_a", "n AS n_a", "xxhash64(shingle, set_key) AS place",
-                    f"pmod(xxhash64(set_key, shingle), 1 + sets div {_SALTED_ROWS}) AS ring")
-        .selectExpr("key_a", "n_a", "lead(struct(key_a, n_a)) OVER (PARTITION BY shingle, ring ORDER BY place) AS next")
-        .where(f"next IS NOT NULL AND {_SIZES_FIT.format('n_a', 'next.n_a')}")
-        .selectExpr("least(key_a, next.key_a) AS key_a", "greatest(key_a, next.key_a) AS key_b")
+        large.selectExpr("shingle", "set_key AS key_a", "n AS n_a", "held AS held_a", "xxhash64(shingle, set_key) AS place",
+                         f"pmod(xxhash64(set_key, shingle), 1 + sets div {_SALTED_ROWS}) AS ring")
+        .selectExpr("key_a", "n_a", "held_a",
+                    "lead(struct(key_a, n_a, held_a)) OVER (PARTITION BY shingle, ring ORDER BY place) AS next")
+        .selectExpr("key_a", "n_a", "held_a", "next.key_a AS key_b", "next.n_a AS n_b", "next.held_a AS held_b")
+        .where(f"key_b IS NOT NULL AND {possible}")
+        .selectExpr("least(key_a, key_b) AS key_a", "greatest(key_a, key_b) AS key_b")
+        .distinct()
     )
-    links = _linked(texts, _within_reach(neighbours, sets))
+    met = _small_group_pairs(shared).unionByName(neighbours.withColumn("common", F.lit(None).cast("long")))
+    met = (
+        _within_reach(met, sets).distinct()
+        .withColumn("nth", F.expr("row_number() OVER (PARTITION BY key_b ORDER BY key_a)"))
+        .checkpoint()
+    )
+    # Links with the least partners connect a group as well as all links do; what stays apart is compared afterwards.
+    links = _linked(texts, met.where(F.col("nth") <= FIRST_NEIGHBOURS).drop("nth"))
     labels = connected_components(links, "rep_a", "rep_b")
+    parts = labels.withColumnRenamed("node", "rep")
+
+    left = met.where(F.col("nth") > FIRST_NEIGHBOURS).drop("nth")
+    for side in ("a", "b"):
+        left = left.join(parts.toDF(f"rep_{side}", f"part_{side}"), f"rep_{side}", "left")
+    left = left.where("coalesce(part_a, rep_a) <> coalesce(part_b, rep_b)").select("rep_a", "key_a", "rep_b", "key_b")
 
     apart = (
-        shared.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("shingle", "set_key", "n", F.coalesce("component", "rep").alias("part"))
+        large.join(parts, "rep", "left")
+        .select("shingle", "set_key", "n", "held", F.coalesce("component", "rep").alias("part"))
         .checkpoint()
     )
     mixed = apart.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
@@ -372,14 +414,16 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     )
     a, b = (
         open_rows.select("shingle", *[F.col(c).alias(f"{d}_{s}") for c, d in
-                                      (("set_key", "key"), ("n", "n"), ("part", "part"), ("sketch", "sketch"))])
+                                      (("set_key", "key"), ("n", "n"), ("part", "part"), ("held", "held"), ("sketch", "sketch"))])
         for s in ("a", "b")
     )
     # All in one condition, so that the join itself makes only the pairs that pass.
-    near = f"a.shingle = b.shingle AND key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')} AND {_SKETCHES_FIT}"
-    pairs = a.alias("a").join(b.alias("b"), F.expr(near)).select("key_a", "key_b")
-    links = links.unionAll(_linked(texts, _within_reach(pairs, sets)))
-    labels = connected_components(links, "rep_a", "rep_b")
+    near = f"a.shingle = b.shingle AND key_a < key_b AND part_a <> part_b AND {possible} AND {_SKETCHES_FIT}"
+    pairs = a.alias("a").join(b.alias("b"), F.expr(near)).select("key_a", "key_b").distinct()
+    more = _linked(texts, _within_reach(pairs.withColumn("common", F.lit(None).cast("long")), sets).unionByName(left).distinct())
+    if not more.isEmpty():
+        # The labels stand for the links they come from.
+        labels = connected_components(labels.toDF("rep_a", "rep_b").unionAll(more), "rep_a", "rep_b")
 
     named = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", "n_copies", F.coalesce("component", "rep").alias("component"), "rep", "n_shingles", "n_ids"
