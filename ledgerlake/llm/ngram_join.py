@@ -11,6 +11,9 @@ uses three global orders and verifies only pairs that pass under all of them:
 2. and 3. ascending and descending hashes, which are the two ends of the stored
    set and so cost no further data.
 
+Chance brings more sets together in a shingle the larger the corpus is. A prefix row goes no
+further than its shingle's group unless another set there has a size that 0.8 allows.
+
 Equal sets are one class before any comparison. Where many different sets share a
 prefix shingle (a large group of near copies), each is first compared with one other
 set for each shingle, which connects the group. Only sets that are not yet connected are then compared with each
@@ -59,6 +62,8 @@ SKETCH_WORDS = 8
 _SKETCHES_FIT = "9 * ({}) <= n_a + n_b".format(
     " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_WORDS))
 )
+#: By the number of prefix shingles in common: one of two prefixes ends first, and all further common shingles lie behind it.
+_PREFIXES_FIT = "9 * ({} + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1) >= 4 * (n_a + n_b)"
 #: Rows of one frequent shingle that are handled together.
 _SALTED_ROWS = 1024
 #: Sets and shingles of a component that are compared in one task with those of one other block.
@@ -138,15 +143,16 @@ def _prefixes(frequent):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     rank = np.where(known[at] == shingles, counts[at], 0)
                 first = np.argsort(rank, kind="stable")[: _prefix(len(shingles))]
-                # A frequent shingle is dealt out over as many salts as its rows need.
+                # A frequent shingle is dealt out over as many salts as its rows need, each shingle in its own way.
                 salts = 1 + rank[first] // _SALTED_ROWS
-                salt = np.where(rank[first] > 0, 1 + (key & 0x7FFFFFFF) % salts, 0)
-                parts.append((shingles[first].view(np.int64), salt, np.full(len(first), key)))
+                shingle = shingles[first].view(np.int64)
+                salt = np.where(rank[first] > 0, 1 + ((shingle ^ key) & 0x7FFFFFFF) % salts, 0)
+                parts.append((shingle, salt, np.full(len(first), key), np.full(len(first), len(shingles))))
             if parts:
-                shingle, salt, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
+                shingle, salt, keys, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle), pa.array(salt.astype(np.int32)), pa.array(keys)],
-                    names=["shingle", "salt", "set_key"],
+                    [pa.array(shingle), pa.array(salt.astype(np.int32)), pa.array(keys), pa.array(sizes.astype(np.int32))],
+                    names=["shingle", "salt", "set_key", "n"],
                 )
 
     return rows
@@ -188,15 +194,34 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
+    """The prefix rows (shingle, salt, set_key, n) that can give candidates, as (shingle, key, ringed, next).
+
+    A large group of a shingle is put in a ring, in an order of its own, and ``next`` is the set that each one
+    meets there. Groups of frequent shingles are cut by their salts, so none must fit one task.
+    """
+    group = "OVER (PARTITION BY shingle, salt"
+    by_size = f"{group} ORDER BY n, set_key)"
+    return (
+        # Tasks that read equal texts send the same set more than once.
+        prefixes.selectExpr("*", f"lag(set_key) {by_size} AS before")
+        .where("before IS NULL OR before <> set_key")
+        # The sets next to this one by size are those most like it in size.
+        .selectExpr("shingle", "salt", "set_key AS key", "n", f"lag(n) {by_size} AS less", f"lead(n) {by_size} AS more")
+        .where(f"salt > 0 OR {_SIZES_FIT.format('n', 'less')} AND less > 0 OR {_SIZES_FIT.format('n', 'more')} AND more > 0")
+        .selectExpr("shingle", "key", "n", f"count(1) {group}) > {RING_FROM} AS ringed",
+                    f"lead(struct(key, n)) {group} ORDER BY xxhash64(shingle, key)) AS next")
+        .selectExpr("shingle", "key", "ringed", f"if(ringed AND {_SIZES_FIT.format('n', 'next.n')}, next.key, NULL) AS next")
+    )
+
+
 def _within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (key_a, key_b) that can be similar by their sizes and by the prefix shingles they share."""
     a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "sketch", "shared")]) for s in ("a", "b"))
     return (
         pairs.distinct().join(a, "key_a").join(b, "key_b")
         .where(_SKETCHES_FIT)
-        # One of the two prefixes ends first; all further common shingles lie behind it.
-        .where("9 * (size(array_intersect(shared_a, shared_b)) + greatest(ceil(4 * n_a / 5), ceil(4 * n_b / 5)) - 1)"
-               " >= 4 * (n_a + n_b)")
+        .where(_PREFIXES_FIT.format("size(array_intersect(shared_a, shared_b))"))
         .select("rep_a", "key_a", "rep_b", "key_b")
     )
 
@@ -323,62 +348,33 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     order = np.argsort(known)
     ranks = spark.sparkContext.broadcast((known[order], frequent["n"].to_numpy(dtype=np.int64)[order]))
 
-    # Shingles that only one set has in its prefix give no candidates.
-    prefixes = texts.select("text").mapInArrow(_prefixes(ranks), "shingle long, salt int, set_key long")
-    shared = (
-        prefixes.selectExpr(
-            "*",
-            "min(set_key) OVER (PARTITION BY shingle, salt) AS least",
-            "max(set_key) OVER (PARTITION BY shingle, salt) AS most",
-        )
-        .where("salt > 0 OR least < most")
-        .select("shingle", "set_key")
-        .distinct()
-        .join(classes.where("rep IS NOT NULL").select("set_key", "rep", F.col("n_shingles").alias("n")), "set_key")
-        .checkpoint()
-    )
+    prefixes = texts.select("text").mapInArrow(_prefixes(ranks), "shingle long, salt int, set_key long, n int")
+    shared = _shared_prefixes(prefixes).checkpoint()
+    known = classes.where("rep IS NOT NULL").select(F.col("set_key").alias("key"), "rep", F.col("n_shingles").alias("n"), "sketch")
 
+    # The many rings of a group of near copies connect it.
     sets = (
-        shared.groupBy("set_key").agg(F.collect_list("shingle").alias("shared"))
-        .join(classes, "set_key")
-        .select(F.col("set_key").alias("key"), "rep", F.col("n_shingles").alias("n"), "sketch", "shared")
-        .checkpoint()
+        shared.groupBy("key").agg(F.collect_list("shingle").alias("shared"), F.max("ringed").alias("ringed"))
+        .where("ringed").drop("ringed").join(known, "key").checkpoint()
     )
+    neighbours = shared.where("next IS NOT NULL").select(F.least("key", "next").alias("key_a"), F.greatest("key", "next").alias("key_b"))
+    labels = connected_components(_linked(texts, _within_reach(neighbours, sets)), "rep_a", "rep_b")
 
-    # Groups of a shingle are put in a ring, in an order of its own, and each set meets the next one. The many
-    # rings of a group of near copies connect it. Large rings are cut, so none must fit one task.
-    sizes = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > RING_FROM).checkpoint()
-    neighbours = (
-        shared.join(sizes, "shingle")
-        .selectExpr("shingle", "set_key AS key_a", "n AS n_a", "xxhash64(shingle, set_key) AS place",
-                    f"pmod(xxhash64(set_key, shingle), 1 + sets div {_SALTED_ROWS}) AS ring")
-        .selectExpr("key_a", "n_a", "lead(struct(key_a, n_a)) OVER (PARTITION BY shingle, ring ORDER BY place) AS next")
-        .where(f"next IS NOT NULL AND {_SIZES_FIT.format('n_a', 'next.n_a')}")
-        .selectExpr("least(key_a, next.key_a) AS key_a", "greatest(key_a, next.key_a) AS key_b")
-    )
-    links = _linked(texts, _within_reach(neighbours, sets))
-    labels = connected_components(links, "rep_a", "rep_b")
-
-    apart = (
-        shared.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("shingle", "set_key", "n", F.coalesce("component", "rep").alias("part"))
-        .checkpoint()
-    )
+    parts = known.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("component", "rep"))
+    parts = parts.drop("component").checkpoint()
+    apart = shared.select("shingle", "key").join(parts.select("key", "part"), "key").checkpoint()
     mixed = apart.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
-    open_rows = (
-        apart.join(mixed.select("shingle").checkpoint(), "shingle", "left_semi")
-        .join(classes.select("set_key", "sketch"), "set_key")
-        .checkpoint()
-    )
-    a, b = (
-        open_rows.select("shingle", *[F.col(c).alias(f"{d}_{s}") for c, d in
-                                      (("set_key", "key"), ("n", "n"), ("part", "part"), ("sketch", "sketch"))])
-        for s in ("a", "b")
-    )
+    open_rows = apart.drop("part").join(mixed.select("shingle").checkpoint(), "shingle", "left_semi").join(parts, "key")
+    a, b = (open_rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in parts.columns]) for s in ("a", "b"))
     # All in one condition, so that the join itself makes only the pairs that pass.
     near = f"a.shingle = b.shingle AND key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')} AND {_SKETCHES_FIT}"
-    pairs = a.alias("a").join(b.alias("b"), F.expr(near)).select("key_a", "key_b")
-    links = links.unionAll(_linked(texts, _within_reach(pairs, sets)))
+    pairs = (
+        a.alias("a").join(b.alias("b"), F.expr(near))
+        .groupBy("rep_a", "key_a", "rep_b", "key_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))
+        .where(_PREFIXES_FIT.format("common")).select("rep_a", "key_a", "rep_b", "key_b")
+    )
+    # What is connected already goes on as links to the least id.
+    links = labels.select(F.col("node").alias("rep_a"), F.col("component").alias("rep_b")).unionAll(_linked(texts, pairs))
     labels = connected_components(links, "rep_a", "rep_b")
 
     named = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(

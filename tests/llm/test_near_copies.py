@@ -53,3 +53,9 @@ def test_no_documents_and_rows_without_id(spark):
     assert ngram_jaccard_join(spark.createDataFrame([], schema)).count() == 0
     rows = ngram_jaccard_join(spark.createDataFrame([(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f")], schema)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in rows) == [(0, 2, None), (7, 2, 7), (7, 2, 7)]
+
+
+def test_only_sets_of_like_size_stay_in_a_group(spark):
+    rows = [(1, 0, 10, 100), (1, 0, 11, 300), (2, 0, 10, 100), (2, 0, 10, 100), (3, 0, 10, 100), (3, 0, 11, 300), (3, 0, 12, 125)]
+    kept = ngram_join._shared_prefixes(spark.createDataFrame(rows, "shingle long, salt int, set_key long, n int")).collect()
+    assert sorted((r.shingle, r.key) for r in kept) == [(3, 10), (3, 12)]
