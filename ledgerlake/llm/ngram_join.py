@@ -15,13 +15,14 @@ Chance brings more sets together in a shingle the larger the corpus is. A prefix
 further than its shingle's group unless another set there has a size that 0.8 allows.
 
 Equal sets are one class before any comparison. Where many different sets share a
-prefix shingle (a large group of near copies), each is first compared with one other
-set for each shingle, which connects the group. Only sets that are not yet connected are then compared with each
-other, and only when 0.8 is within reach by two bounds: the number of prefix shingles
+prefix shingle (a large group of near copies), each meets one other set for each shingle
+and is first compared with the likeliest of them, which connects the group. Only sets that are
+not yet connected are then compared with each other, and only when 0.8 is within reach by two bounds: the number of prefix shingles
 they share, and their parity sketches. A sketch has a bit for each residue of the
 hashes, set when an odd number of shingles fall there, so two sets differ in at least as
 many shingles as their sketches differ in bits. Neither bound ever drops a link between
-components.
+components. Sketches travel only with the rows of large groups: few sets that meet in a
+small group make few pairs, which the first bound judges alone.
 
 Every link lies within a component, so links are counted there: all different sets of a
 component are compared, a pair of blocks at a time, and only counts leave a task.
@@ -55,6 +56,8 @@ FREQUENT_SHINGLES = 1 << 22
 _BLOCK = 1 << 22
 #: Sets that share a shingle with more others than this meet a few of them first.
 RING_FROM = 8
+#: So many of them at most are compared with it first, those with the most prefix shingles in common.
+_FIRST_MET = 6
 _SIZES_FIT = "5 * least({0}, {1}) >= 4 * greatest({0}, {1})"
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 8
@@ -151,8 +154,9 @@ def _prefixes(frequent):
             if parts:
                 shingle, salt, keys, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle), pa.array(salt.astype(np.int32)), pa.array(keys), pa.array(sizes.astype(np.int32))],
-                    names=["shingle", "salt", "set_key", "n"],
+                    # With the random columns side by side, the shuffle compresses the rest better.
+                    [pa.array(salt.astype(np.int32)), pa.array(shingle), pa.array(keys), pa.array(sizes.astype(np.int32))],
+                    names=["salt", "shingle", "set_key", "n"],
                 )
 
     return rows
@@ -195,7 +199,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
-    """The prefix rows (shingle, salt, set_key, n) that can give candidates, as (shingle, key, ringed, next).
+    """The prefix rows (shingle, salt, set_key, n) that can give candidates, as (shingle, key, ringed, large, next).
 
     A large group of a shingle is put in a ring, in an order of its own, and ``next`` is the set that each one
     meets there. Groups of frequent shingles are cut by their salts, so none must fit one task.
@@ -209,20 +213,22 @@ def _shared_prefixes(prefixes: DataFrame) -> DataFrame:
         # The sets next to this one by size are those most like it in size.
         .selectExpr("shingle", "salt", "set_key AS key", "n", f"lag(n) {by_size} AS less", f"lead(n) {by_size} AS more")
         .where(f"salt > 0 OR {_SIZES_FIT.format('n', 'less')} AND less > 0 OR {_SIZES_FIT.format('n', 'more')} AND more > 0")
-        .selectExpr("shingle", "key", "n", f"count(1) {group}) > {RING_FROM} AS ringed",
+        .selectExpr("shingle", "key", "n", f"count(1) {group}) > {RING_FROM} AS ringed", "salt > 0 AS cut",
                     f"lead(struct(key, n)) {group} ORDER BY xxhash64(shingle, key)) AS next")
-        .selectExpr("shingle", "key", "ringed", f"if(ringed AND {_SIZES_FIT.format('n', 'next.n')}, next.key, NULL) AS next")
+        .selectExpr("shingle", "key", "ringed", "ringed OR cut AS large", f"if(ringed AND {_SIZES_FIT.format('n', 'next.n')}, next.key, NULL) AS next")
     )
 
 
 def _within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (key_a, key_b) that can be similar by their sizes and by the prefix shingles they share."""
+    """For each key_a the likeliest pairs (key_a, key_b) that can be similar by their sketches and the prefix shingles they share."""
     a, b = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("key", "rep", "n", "sketch", "shared")]) for s in ("a", "b"))
     return (
         pairs.distinct().join(a, "key_a").join(b, "key_b")
         .where(_SKETCHES_FIT)
-        .where(_PREFIXES_FIT.format("size(array_intersect(shared_a, shared_b))"))
-        .select("rep_a", "key_a", "rep_b", "key_b")
+        .selectExpr("rep_a", "key_a", "rep_b", "key_b", "n_a", "n_b", "size(array_intersect(shared_a, shared_b)) AS common")
+        .where(_PREFIXES_FIT.format("common"))
+        .selectExpr("rep_a", "key_a", "rep_b", "key_b", "row_number() OVER (PARTITION BY key_a ORDER BY common DESC, key_b) AS place")
+        .where(f"place <= {_FIRST_MET}").drop("place")
     )
 
 
@@ -348,7 +354,7 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     order = np.argsort(known)
     ranks = spark.sparkContext.broadcast((known[order], frequent["n"].to_numpy(dtype=np.int64)[order]))
 
-    prefixes = texts.select("text").mapInArrow(_prefixes(ranks), "shingle long, salt int, set_key long, n int")
+    prefixes = texts.select("text").mapInArrow(_prefixes(ranks), "salt int, shingle long, set_key long, n int")
     shared = _shared_prefixes(prefixes).checkpoint()
     known = classes.where("rep IS NOT NULL").select(F.col("set_key").alias("key"), "rep", F.col("n_shingles").alias("n"), "sketch")
 
@@ -362,12 +368,18 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
 
     parts = known.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("part", F.coalesce("component", "rep"))
     parts = parts.drop("component").checkpoint()
-    apart = shared.select("shingle", "key").join(parts.select("key", "part"), "key").checkpoint()
+    # Large groups that are connected by now would cost many comparisons for nothing; small groups are not worth the check.
+    apart = shared.where("large").select("shingle", "key").join(parts.select("key", "part"), "key").checkpoint()
     mixed = apart.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
-    open_rows = apart.drop("part").join(mixed.select("shingle").checkpoint(), "shingle", "left_semi").join(parts, "key")
+    still_open = apart.join(mixed.select("shingle").checkpoint(), "shingle", "left_semi").selectExpr("shingle", "key", "true AS large")
+    open_rows = (
+        shared.where("NOT large").select("shingle", "key", "large").unionAll(still_open).join(parts, "key")
+        .withColumn("sketch", F.expr("if(large, sketch, NULL)")).drop("large")
+    )
     a, b = (open_rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in parts.columns]) for s in ("a", "b"))
     # All in one condition, so that the join itself makes only the pairs that pass.
-    near = f"a.shingle = b.shingle AND key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')} AND {_SKETCHES_FIT}"
+    near = f"a.shingle = b.shingle AND key_a < key_b AND part_a <> part_b AND {_SIZES_FIT.format('n_a', 'n_b')}"
+    near += f" AND (sketch_a IS NULL OR sketch_b IS NULL OR {_SKETCHES_FIT})"
     pairs = (
         a.alias("a").join(b.alias("b"), F.expr(near))
         .groupBy("rep_a", "key_a", "rep_b", "key_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))

@@ -59,3 +59,23 @@ def test_only_sets_of_like_size_stay_in_a_group(spark):
     rows = [(1, 0, 10, 100), (1, 0, 11, 300), (2, 0, 10, 100), (2, 0, 10, 100), (3, 0, 10, 100), (3, 0, 11, 300), (3, 0, 12, 125)]
     kept = ngram_join._shared_prefixes(spark.createDataFrame(rows, "shingle long, salt int, set_key long, n int")).collect()
     assert sorted((r.shingle, r.key) for r in kept) == [(3, 10), (3, 12)]
+
+
+def test_only_large_or_cut_groups_are_marked_for_sketches(spark):
+    rows = [(1, 0, 10, 100), (1, 0, 11, 100), (3, 1, 30, 100), *((2, 0, key, 100) for key in range(20, 29))]
+    kept = ngram_join._shared_prefixes(spark.createDataFrame(rows, "shingle long, salt int, set_key long, n int")).collect()
+    assert {(r.shingle, r.large) for r in kept} == {(1, False), (2, True), (3, True)}
+
+
+def test_groups_of_all_sizes_equal_brute_force(spark):
+    rng = random.Random(5)
+    texts: dict[int, str | None] = {}
+    for size in (1, 2, 2, 3, 5, 8, 9, 12):
+        base = [f"w{rng.randrange(10_000)}" for _ in range(rng.randint(30, 120))]
+        for _ in range(size):  # made-up near copies, some of them just too different
+            copy = base[: len(base) - rng.randint(0, 4)]
+            for _ in range(rng.randint(0, 2)):
+                copy[rng.randrange(len(copy))] = "changed"
+            texts[len(texts)] = " ".join(copy)
+    found = ngram_jaccard_join(spark.createDataFrame([*texts.items()], "doc_id long, text string"), count_links=False).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts)
